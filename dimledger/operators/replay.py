@@ -40,6 +40,7 @@ from dimledger.functions.ids import number_rows
 from dimledger.operators.merge import max_version_id
 from dimledger.operators.staging import mark_value
 from dimledger.session import cut_lineage
+from dimledger.sources.snapshots import CLOSED_IN, OPENED_IN
 from dimledger.spec import USERS, DimensionSpec
 
 _SEQ_ID = "_seq_id"
@@ -51,6 +52,7 @@ class ReplayResult:
     """Everything one replay produces; all DataFrames are lazy over checkpointed events."""
 
     history: DataFrame
+    changed: DataFrame  # starting current rows after the loads, plus every opened version
     batches: list
     marks: list[_dt.datetime]  # marks[0] is the starting mark, marks[k] the mark after load k
     start_id: int
@@ -179,16 +181,23 @@ def replay(
     k = len(batches)
     if k == 0:
         empty = log.limit(0)
-        return ReplayResult(history, [], [w0], base_id, start_rows, _empty_report(spark, spec), _late_rows(empty, [None], [w0], spec), empty, 0)
+        return ReplayResult(
+            history, history.limit(0), [], [w0], base_id, start_rows, _empty_report(spark, spec),
+            _late_rows(empty, [None], [w0], spec), empty, 0,
+        )
 
-    events = cut_lineage(_events(log, history, batches, spec))
+    # Rows at or before the starting mark can never be staged, nor can they hide a later
+    # row that could: a row they outrank is not after the mark either.
+    candidates = log.where(F.col(spec.sequence) > ntz(w0))
+    events = cut_lineage(_events(candidates, history, batches, spec))
 
     marks = [w0] * (k + 1)
     rounds = 0
     while True:
         rounds += 1
         nxt = _next_marks(events, marks, spec)
-        if nxt == marks or rounds > k + 1:
+        # After r rounds marks 0..r are exact; loads 1..k only read marks 0..k-1.
+        if nxt == marks or rounds >= k:
             marks = nxt
             break
         marks = nxt
@@ -201,6 +210,8 @@ def replay(
     w_open = Window.partitionBy(key).orderBy(_CYCLE)
     opened = opened.withColumn(
         "_next_open", F.when(F.col(key).isNotNull(), F.lead(spec.sequence).over(w_open))
+    ).withColumn(
+        "_next_open_load", F.when(F.col(key).isNotNull(), F.lead(_CYCLE).over(w_open))
     ).withColumn(
         "_kind",
         F.when(F.col(key).isNull() | (F.col("_known").isNull() & (F.col("_j") == 1)), "new").otherwise("changed"),
@@ -219,6 +230,8 @@ def replay(
         F.col(spec.sequence).alias(spec.valid_from),
         F.col("_next_open").alias(spec.valid_to),
         F.col("_next_open").isNull().alias(spec.current),
+        F.col(_CYCLE).alias(OPENED_IN),
+        F.col("_next_open_load").alias(CLOSED_IN),
     )
     versions = number_rows(
         versions,
@@ -226,21 +239,32 @@ def replay(
         base_id,
         spec.version_id,
         known_rows=total_opened,
-    ).select(*spec.history_columns)
+    ).select(*spec.history_columns, OPENED_IN, CLOSED_IN)
 
     # Starting current versions close at the key's first staged row if they differ from it,
     # else at the first version the key opens after that row.
     firsts = flagged.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.min_by(F.struct(*spec.tracked, F.col(spec.sequence).alias("_t")), F.col(_CYCLE)).alias("_first"),
-        F.min(F.when(F.col("_opens") & (F.col("_j") >= 2), F.col(spec.sequence))).alias("_later_open"),
+        F.min_by(F.struct(*spec.tracked, F.col(spec.sequence).alias("_t"), F.col(_CYCLE).alias("_c")), F.col(_CYCLE)).alias("_first"),
+        F.min(F.when(F.col("_opens") & (F.col("_j") >= 2), F.struct(F.col(_CYCLE).alias("_c"), F.col(spec.sequence).alias("_t")))).alias("_later_open"),
     )
-    h = history.alias("h")
+    is_current = F.col(spec.current) == F.lit(True)
+    passthrough = history.where(~is_current | F.col(spec.current).isNull())
+    h = history.where(is_current).alias("h")
     fk = firsts.alias("f")
-    joined = h.join(fk, (F.col(f"h.{key}") == F.col(f"f.{key}")) & (F.col(f"h.{spec.current}") == F.lit(True)), "left")
+    joined = h.join(fk, F.col(f"h.{key}") == F.col(f"f.{key}"), "left")
     differs_first = F.lit(False)
     for c in spec.tracked:
         differs_first = differs_first | ~F.col(f"h.{c}").eqNullSafe(F.col("f._first").getField(c))
-    close_at = F.when(F.col("f._first").isNull(), F.lit(None)).when(differs_first, F.col("f._first").getField("_t")).otherwise(F.col("f._later_open"))
+    close_at = (
+        F.when(F.col("f._first").isNull(), F.lit(None))
+        .when(differs_first, F.col("f._first").getField("_t"))
+        .otherwise(F.col("f._later_open").getField("_t"))
+    )
+    close_load = (
+        F.when(F.col("f._first").isNull(), F.lit(None))
+        .when(differs_first, F.col("f._first").getField("_c"))
+        .otherwise(F.col("f._later_open").getField("_c"))
+    )
     out = []
     for c in spec.history_columns:
         if c == spec.current:
@@ -249,11 +273,13 @@ def replay(
             out.append(F.when(close_at.isNotNull(), close_at).otherwise(F.col(f"h.{c}")).alias(c))
         else:
             out.append(F.col(f"h.{c}").alias(c))
-    result = joined.select(*out).unionByName(versions)
+    out += [F.lit(0).alias(OPENED_IN), close_load.cast("int").alias(CLOSED_IN)]
+    changed = joined.select(*out).unionByName(versions)
+    result = passthrough.select(*spec.history_columns).unionByName(changed.select(*spec.history_columns))
 
     report = _report(spark, events, marks, batches, per_cycle_counts, start_rows, spec)
     late = _late_rows(log, batches, marks, spec)
-    return ReplayResult(result, batches, marks, base_id, start_rows, report, late, opened, rounds)
+    return ReplayResult(result, changed, batches, marks, base_id, start_rows, report, late, opened, rounds)
 
 
 def _report_schema(spec: DimensionSpec) -> T.StructType:
