@@ -60,13 +60,3 @@ CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}
 
 def is_canonical_uuid(c: Column) -> Column:
     return c.rlike(CANONICAL_UUID)
-
-
-def seeded_unit_hash(seed: int, *parts: Column | str) -> Column:
-    """A reproducible 60-bit hash of ``seed`` and the given values, as a BIGINT.
-
-    ``F.rand(seed)`` changes with the partition count; this does not, so samples and
-    generated rows are the same whatever the file layout or cluster size.
-    """
-    text = F.concat_ws(":", F.lit(str(seed)), *[F.coalesce(F.col(p).cast("string") if isinstance(p, str) else p.cast("string"), F.lit("\u0000")) for p in parts])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimledger.operators import history as hist
 from dimledger.operators import ingest as ingest_ops
-from dimledger.operators import merge, profiling, staging
+from dimledger.operators import merge, profiling, staging, synth
 from dimledger.operators.replay import replay
 from dimledger.plans import loads
 from dimledger.session import scratch_location
@@ -292,3 +292,24 @@ def landing_batch_report(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_person_records(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_ops.rejected_person_records(_tables(spark, folder).person_records())
 
+
+
+# --- synthetic change-log rows ----------------------------------------------------------
+
+SEED = 42
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of a producer batch of 1,000: 100 log rows, uniformly sampled."""
+    return synth.sample_rows(_tables(spark, folder).log(), 100, SEED)
+
+
+def mutate_records(spark: SparkSession, folder: str) -> DataFrame:
+    log = _tables(spark, folder).log()
+    return synth.mutate_records(log, 100, SEED, synth.clock_after(log))
+
+
+def generate_change_batch(spark: SparkSession, folder: str) -> DataFrame:
+    log = _tables(spark, folder).log()
+    next_batch = (log.agg({"load_batch": "max"}).first()[0] or 0) + 1
+    return synth.generate_change_batch(log, 1000, SEED, synth.clock_after(log), next_batch)

@@ -254,6 +254,16 @@ class SnapshotStore:
         )
         return self._commit(commit)
 
+    def replace_all(self, rows: DataFrame, base: Commit | None, mark: _dt.datetime, max_id: int, load_id: str | None = None) -> Commit:
+        """Publish ``rows`` as the whole table (a current-only table replaced per load)."""
+        head = self.latest()
+        if load_id is not None and head is not None and head.load_id == load_id:
+            return head
+        self._check_base(base)
+        version = (base.version if base else 0) + 1
+        part = self._write(rows, f"{version:08d}-current")
+        return self._commit(Commit(version, [], [part], mark, max_id, 0, None, load_id, {}))
+
     def initialise(self, history: DataFrame, mark: _dt.datetime, max_id: int, rows: int, load_id: str = "initial") -> Commit:
         """Publish a starting history (for example one kept elsewhere) as version 1."""
         head = self.latest()
