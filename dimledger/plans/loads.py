@@ -1,9 +1,9 @@
 """Durable loads: read the published history, compute, publish atomically.
 
 * :func:`run_cycle` - one load over every log row visible now.
-* :func:`run_backfill` - one load per log batch in batch order, publishing after each batch
-  (or after each group of ``batches_per_publish`` batches) and resuming after the last
-  published batch when restarted. Late rows of each load are written as a side output.
+* :func:`run_backfill` - one load per log batch in batch order, computed in one pass and
+  published batch by batch, resuming after the last published batch when restarted. Late
+  rows of each load are written as a side output.
 
 A load that stages nothing publishes nothing. A load on an empty history is a full load:
 every staged row opens a version and ids start at 1.
