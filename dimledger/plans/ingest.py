@@ -55,6 +55,26 @@ def add_log_folder(spark: SparkSession, location: str, rows: DataFrame, name: st
     return moved
 
 
+def add_log_folders(spark: SparkSession, location: str, rows: DataFrame, batch_col: str) -> list[str]:
+    """Add each batch of ``rows`` as its own batch folder, in one Spark write; every folder is
+    moved into place in one step, and batches already present are skipped. Returns the batch
+    names added."""
+    ensure_log(spark, location)
+    done = appended_batches(spark, location)
+    tmp = f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}"
+    rows.select(*[f.name for f in LOG_SCHEMA.fields]).withColumn("_b", F.col(batch_col)).write.partitionBy("_b").parquet(tmp)
+    added = []
+    for name in fs.list_names(spark, tmp):
+        if not name.startswith("_b="):
+            continue
+        batch = name[3:]
+        target = f"{location.rstrip('/')}/{BATCH_DIR}{batch}"
+        if batch not in done and fs.rename_new(spark, f"{tmp}/{name}", target):
+            added.append(batch)
+    fs.delete_own(spark, tmp)
+    return added
+
+
 def append_landing(
     spark: SparkSession,
     records: DataFrame,

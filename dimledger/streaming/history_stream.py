@@ -26,7 +26,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimledger.plans import ingest as log_folders
@@ -46,9 +45,7 @@ class HistoryStreamPaths:
 
 
 def _apply(spark: SparkSession, paths: HistoryStreamPaths, batch: DataFrame, spec: DimensionSpec) -> None:
-    batches = [r[0] for r in batch.select(spec.batch).distinct().orderBy(spec.batch).collect()]
-    for b in batches:
-        log_folders.add_log_folder(spark, paths.received, batch.where(F.col(spec.batch) == F.lit(b)), str(b))
+    log_folders.add_log_folders(spark, paths.received, batch, spec.batch)
     store = SnapshotStore(spark, paths.store, spec)
     head = loads.run_backfill(log_folders.read_log(spark, paths.received), store, late_location=paths.late)
     if paths.current is not None and head is not None:
