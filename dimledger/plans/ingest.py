@@ -91,9 +91,9 @@ def append_landing(
     if dedupe:
         rows = rows.distinct()
     pending = rows.where(~F.col(ops.LANDING_BATCH).cast("string").isin(list(done))) if done else rows
-    verdict = {r[0]: r[1] for r in pending.groupBy(ops.LANDING_BATCH).agg(F.count_if(_missing(spec)) == 0).collect()}
-    accepted = sorted(b for b, ok in verdict.items() if ok)
-    rejected = sorted(b for b, ok in verdict.items() if not ok)
+    complete_by_batch = {r[0]: r[1] for r in pending.groupBy(ops.LANDING_BATCH).agg(F.count_if(_missing(spec)) == 0).collect()}
+    accepted = sorted(b for b, ok in complete_by_batch.items() if ok)
+    rejected = sorted(b for b, ok in complete_by_batch.items() if not ok)
 
     if quarantine_location is not None and rejected:
         quarantined = ops.rejected_person_records(pending.where(F.col(ops.LANDING_BATCH).isin(rejected)), spec)
