@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimledger.llm import best_fit_packing, exact_dedup, packed_tokens, quality, substring_dedup, toxicity
+from dimledger.llm import (
+    attention_lm,
+    best_fit_packing,
+    exact_dedup,
+    jaccard_join,
+    neighbour_graph,
+    packed_tokens,
+    piece_lattice,
+    quality,
+    substring_dedup,
+    toxicity,
+)
 from dimledger.llm.shared import stored, table
 from dimledger.session import scratch_location
 
@@ -49,3 +60,25 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     packed_tokens.write_tokens(table(spark, folder, "documents"), path, word_tokenizer(), end_id=2)
     read = packed_tokens.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packed_tokens.with_starts(stored(read, "token-documents")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near-duplicates and its number of direct links."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of all documents, and the texts decoded from them again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_lattice.encode_texts(table(spark, folder, "documents"), model)
+    return encoded.withColumn("decoded", piece_lattice.decoded(F.col("ids"), model))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbour_graph.nearest(table(spark, folder, "embeddings"), every=20, count=20)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by word counts and by the language model."""
+    return attention_lm.score_texts(table(spark, folder, "documents"), word_tokenizer())

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +35,19 @@ def ascii_lower(text: Column) -> Column:
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number from the id alone; NULL for a row without an id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def by_group(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Whole groups from rows that arrive sorted by ``keys``."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if rows.empty:
+            continue
+        new = (rows[keys] != rows[keys].shift()).any(axis=1).to_numpy()
+        starts = np.flatnonzero(new)
+        for a, b in zip(starts[:-1], starts[1:]):
+            yield rows.iloc[a:b]
+        rest = rows.iloc[starts[-1] :]
+    if rest is not None:
+        yield rest

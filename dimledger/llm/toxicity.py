@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.llm.labelled import FOLDS, labelled_sample
@@ -230,21 +230,23 @@ def train(texts: list[str], labels: list[int], shift: float = 0.0, passes: int =
     return model
 
 
-def _score(model: ToxicityModel):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Score from 0 to 1 of whole texts; NULL and empty ones score as a window without words."""
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         inputs, vectors = Inputs(model.known), np.zeros((0, WORD_DIM + CHAR_DIM), np.float32)
         for batch in batches:
             found = []
-            for texts in slices(batch["text"].fillna("")):
+            for texts in slices(batch.fillna("")):
                 if inputs.table.full():
                     inputs, vectors = Inputs(model.known), vectors[:0]
                 rows, lengths = inputs.rows(texts)
                 vectors = np.concatenate([vectors, inputs.vectors(model.net, np.arange(len(vectors), len(inputs.table)))])
                 found.append(model.log_odds(inputs, vectors, rows, lengths)[0])
-            score = sigmoid(np.concatenate(found or [np.zeros(0)]).astype(float) + model.shift)
-            yield batch.drop(columns="text").assign(score=score)
+            yield pd.Series(sigmoid(np.concatenate(found or [np.zeros(0)]).astype(float) + model.shift))
 
-    return run
+    return score(text)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 50_000) -> ToxicityModel:
@@ -256,9 +258,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """One row per row of ``docs`` (columns doc_id and text), whole texts read.
 
-    Returns doc_id, held_out (the model never learned from this id), score from 0 to 1 and
-    predicted. NULL and empty texts get the score of a window without words.
+    Returns doc_id, held_out (the model never learned from this id), score and predicted.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(fold(F.col("doc_id"), FOLDS) == 0, F.lit(True)).alias("held_out"))
-    scored = rows.mapInPandas(_score(model), "doc_id long, held_out boolean, score double")
+    held_out = F.coalesce(fold(F.col("doc_id"), FOLDS) == 0, F.lit(True))
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below the threshold, with all their columns."""
+    return docs.where(toxicity(F.col("text"), model) < threshold)
