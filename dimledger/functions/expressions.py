@@ -55,7 +55,7 @@ def clean_uuid(c: Column) -> Column:
 
 # A canonical business key: 36 characters of lower-case hex digits and hyphens in
 # 8-4-4-4-12 groups.
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_canonical_uuid(c: Column) -> Column:

@@ -16,30 +16,15 @@ from pyspark.sql import functions as F
 
 from dimledger.session import cut_lineage
 
-# Below this many rows the numbering runs as one sorted task: the bound is known, and
-# a single small sort is cheaper than sampling, materialising and counting.
-SINGLE_TASK_LIMIT = 200_000
-
 
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
     start: int | Column,
     name: str = "id",
-    known_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = ``start`` + 1, 2, ... following ``order``, which must be a total order.
-
-    ``known_rows`` is an exact row count the caller already holds; when it is at most
-    ``SINGLE_TASK_LIMIT`` the numbering uses one window over a bounded input.
-    """
+    """Add ``name`` = ``start`` + 1, 2, ... following ``order``, which must be a total order."""
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    if known_rows is not None and known_rows <= SINGLE_TASK_LIMIT:
-        from pyspark.sql import Window
-
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (start_col + F.row_number().over(w)).cast("bigint"))
-
     spark = df.sparkSession
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     laid_out = (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dimledger.functions.expressions import differs, ntz
 from dimledger.functions.ids import number_rows
 from dimledger.functions.windows import previous_row
-from dimledger.operators.merge import small_side
 from dimledger.operators.staging import high_water_mark, stage_latest
 from dimledger.spec import USERS, DimensionSpec
 
@@ -262,7 +261,7 @@ def shared_emails(history: DataFrame, spec: DimensionSpec = USERS, email: str =
 def dimension_invariants(history: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """Every violation of the history's rules, one row per rule broken by a row."""
     key = spec.key
-    cur = F.col(spec.current) == F.lit(True)
+    cur = F.coalesce(F.col(spec.current), F.lit(False))
     row_rules = [
         ("flag", cur != F.col(spec.valid_to).isNull()),
         ("from", F.col(spec.valid_from).isNull() | ~F.col(spec.valid_from).eqNullSafe(F.col(spec.sequence))),
@@ -302,7 +301,7 @@ def pending_changes(log: DataFrame, history: DataFrame, spec: DimensionSpec = US
     staged = stage_latest(log, high_water_mark(history, spec), spec).where(F.col(spec.key).isNotNull())
     s = staged.alias("s")
     c = history.where(F.col(spec.current) == F.lit(True)).join(
-        small_side(staged.select(spec.key), None), spec.key, "left_semi"
+        staged.select(spec.key), spec.key, "left_semi"
     ).alias("c")
     joined = s.join(c, (F.col(f"s.{spec.key}") == F.col(f"c.{spec.key}")) & differs(spec.tracked, "s", "c"))
     flags = F.struct(*[(~F.col(f"s.{x}").eqNullSafe(F.col(f"c.{x}"))).alias(f"{x}_changed") for x in spec.tracked])

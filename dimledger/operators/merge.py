@@ -11,9 +11,8 @@ A load compares each staged row with the current versions of its key:
 Tracked columns are compared exactly, NULL equal to NULL. Carried columns never cause a
 version; their new values appear with the next tracked change.
 
-The staged delta is small next to the history, so every join here first trims the history
-to the staged keys with a semi-join against the broadcast delta (when its counted size
-allows) and never shuffles the whole history for a semi- or anti-join.
+Every join here first trims the history to the staged keys with a semi-join; Spark broadcasts
+the staged keys when their size allows.
 """
 
 from __future__ import annotations
@@ -25,16 +24,6 @@ from dimledger.functions.expressions import differs, ntz
 from dimledger.functions.ids import number_rows
 from dimledger.spec import USERS, DimensionSpec
 
-# A staged delta with at most this many rows is broadcast to the history's tasks.
-BROADCAST_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast ``df`` only when its exact row count is known and under the limit."""
-    if rows is not None and rows <= BROADCAST_ROWS:
-        return F.broadcast(df)
-    return df
-
 
 def open_versions(staged: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """A new current version per staged row: valid from its sequence value, open-ended."""
@@ -46,15 +35,15 @@ def open_versions(staged: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     )
 
 
-def history_of_staged_keys(history: DataFrame, staged: DataFrame, spec: DimensionSpec, staged_rows: int | None) -> DataFrame:
+def history_of_staged_keys(history: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """History rows whose key is a staged key: the only rows a load can touch."""
     keys = staged.select(spec.key).where(F.col(spec.key).isNotNull())
-    return history.join(small_side(keys, staged_rows), spec.key, "left_semi")
+    return history.join(keys, spec.key, "left_semi")
 
 
-def detect_changes(staged: DataFrame, history: DataFrame, spec: DimensionSpec = USERS, staged_rows: int | None = None) -> DataFrame:
+def detect_changes(staged: DataFrame, history: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """Label each staged row ``new``, ``changed`` or ``unchanged`` against the current history."""
-    touched = history_of_staged_keys(history, staged, spec, staged_rows)
+    touched = history_of_staged_keys(history, staged, spec)
     per_key = touched.groupBy(spec.key).agg(
         F.lit(True).alias("_known"),
         F.min(F.when(F.col(spec.current), F.struct(*spec.tracked))).alias("_lo"),
@@ -81,11 +70,11 @@ def _struct_differs(spec: DimensionSpec, a: Column, b: Column) -> Column:
     return cond
 
 
-def close_changed(history: DataFrame, staged: DataFrame, spec: DimensionSpec = USERS, staged_rows: int | None = None) -> DataFrame:
+def close_changed(history: DataFrame, staged: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """Every history row; current versions that differ from their key's staged row are closed
     at the staged sequence value. No row is added or removed."""
     h = history.alias("h")
-    s = small_side(staged.select(spec.key, *spec.tracked, spec.sequence), staged_rows).alias("s")
+    s = staged.select(spec.key, *spec.tracked, spec.sequence).alias("s")
     cond = (
         (F.col(f"h.{spec.key}") == F.col(f"s.{spec.key}"))
         & (F.col(f"h.{spec.current}") == F.lit(True))
@@ -104,19 +93,19 @@ def close_changed(history: DataFrame, staged: DataFrame, spec: DimensionSpec = U
     return joined.select(*out)
 
 
-def insert_changed(staged: DataFrame, closed_history: DataFrame, spec: DimensionSpec = USERS, staged_rows: int | None = None) -> DataFrame:
+def insert_changed(staged: DataFrame, closed_history: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """New current versions for staged rows whose key has a version closed at that row's
     sequence value, read from the history as ``close_changed`` left it."""
-    touched = history_of_staged_keys(closed_history, staged, spec, staged_rows).select(spec.key, spec.valid_to)
+    touched = history_of_staged_keys(closed_history, staged, spec).select(spec.key, spec.valid_to)
     s = staged.alias("s")
     t = touched.alias("t")
     cond = (F.col(f"s.{spec.key}") == F.col(f"t.{spec.key}")) & (F.col(f"t.{spec.valid_to}") == F.col(f"s.{spec.sequence}"))
     return open_versions(s.join(t, cond, "left_semi"), spec)
 
 
-def insert_new(staged: DataFrame, history: DataFrame, spec: DimensionSpec = USERS, staged_rows: int | None = None) -> DataFrame:
+def insert_new(staged: DataFrame, history: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """First versions for staged rows whose key is NULL or appears in no history row."""
-    touched = history_of_staged_keys(history, staged, spec, staged_rows).select(spec.key)
+    touched = history_of_staged_keys(history, staged, spec).select(spec.key)
     s = staged.alias("s")
     t = touched.alias("t")
     return open_versions(s.join(t, F.col(f"s.{spec.key}") == F.col(f"t.{spec.key}"), "left_anti"), spec)
@@ -133,27 +122,26 @@ def version_order(spec: DimensionSpec = USERS) -> list[Column]:
 
 
 def assign_surrogate_keys(
-    new_versions: DataFrame, start_after: int, spec: DimensionSpec = USERS, known_rows: int | None = None
+    new_versions: DataFrame, start_after: int, spec: DimensionSpec = USERS
 ) -> DataFrame:
     """Number new versions ``start_after`` + 1, 2, ... by ``actual_from`` then key, NULL last."""
-    numbered = number_rows(new_versions, version_order(spec), start_after, spec.version_id, known_rows)
+    numbered = number_rows(new_versions, version_order(spec), start_after, spec.version_id)
     return numbered.select(*spec.history_columns)
 
 
-def full_load(staged: DataFrame, spec: DimensionSpec = USERS, staged_rows: int | None = None) -> DataFrame:
+def full_load(staged: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """First load into an empty history: every staged row opens a version, ids from 1."""
-    return assign_surrogate_keys(open_versions(staged, spec), 0, spec, staged_rows)
+    return assign_surrogate_keys(open_versions(staged, spec), 0, spec)
 
 
 def scd2_merge(
     history: DataFrame,
     staged: DataFrame,
     spec: DimensionSpec = USERS,
-    staged_rows: int | None = None,
     start_after: int | None = None,
 ) -> DataFrame:
     """Closes, changed inserts and new inserts of one staged delta as one history."""
-    closed = close_changed(history, staged, spec, staged_rows)
-    inserts = insert_changed(staged, closed, spec, staged_rows).unionByName(insert_new(staged, history, spec, staged_rows))
+    closed = close_changed(history, staged, spec)
+    inserts = insert_changed(staged, closed, spec).unionByName(insert_new(staged, history, spec))
     base = max_version_id(history, spec) if start_after is None else start_after
-    return closed.unionByName(assign_surrogate_keys(inserts, base, spec, staged_rows))
+    return closed.unionByName(assign_surrogate_keys(inserts, base, spec))

@@ -74,11 +74,11 @@ def _cycle_map(spark, batches: list) -> DataFrame:
 
 def _with_cycle(log: DataFrame, batches: list, spec: DimensionSpec) -> DataFrame:
     """Attach the load number a log row first becomes visible in. Rows of batches before the
-    first load are visible from the first load; rows after the last load are left out."""
+    first load, or of none, are visible from the first load; rows after the last load are left out."""
     if spec.batch not in log.columns:
         return log.withColumn(_CYCLE, F.lit(1))
     first, last = batches[0], batches[-1]
-    b = F.col(spec.batch)
+    b = F.coalesce(F.col(spec.batch), F.lit(first))
     clamped = log.where(b <= F.lit(last)).withColumn("_batch", F.when(b < F.lit(first), F.lit(first)).otherwise(b).cast("long"))
     # One row per load: bounded by the number of batches, which the caller collected.
     mapping = F.broadcast(_cycle_map(log.sparkSession, batches))
@@ -238,7 +238,6 @@ def replay(
         [F.col(_CYCLE).asc(), F.col(spec.valid_from).asc(), F.col(key).asc_nulls_last()],
         base_id,
         spec.version_id,
-        known_rows=total_opened,
     ).select(*spec.history_columns, OPENED_IN, CLOSED_IN)
 
     # Starting current versions close at the key's first staged row if they differ from it,
@@ -285,7 +284,7 @@ def replay(
 def _report_schema(spec: DimensionSpec) -> T.StructType:
     return T.StructType(
         [
-            T.StructField(spec.batch, T.IntegerType()),
+            T.StructField(spec.batch, spec.batch_type),
             T.StructField("staged_rows", T.LongType()),
             T.StructField("new_rows", T.LongType()),
             T.StructField("changed_rows", T.LongType()),

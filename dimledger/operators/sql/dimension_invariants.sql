@@ -7,7 +7,7 @@ WITH o AS (
          count(*) FILTER (WHERE is_actual) OVER (PARTITION BY user_id) AS ncur,
          row_number() OVER (PARTITION BY user_id ORDER BY actual_from DESC NULLS FIRST, id DESC) AS rlast
   FROM user_history WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY actual_from ASC NULLS LAST, id))
-SELECT 'flag' AS rule_name, id, user_id FROM user_history WHERE (is_actual = TRUE) <> (actual_to IS NULL)
+SELECT 'flag' AS rule_name, id, user_id FROM user_history WHERE coalesce(is_actual, FALSE) <> (actual_to IS NULL)
 UNION ALL SELECT 'from', id, user_id FROM user_history WHERE actual_from IS NULL OR actual_from IS DISTINCT FROM ts_db
 UNION ALL SELECT 'interval', id, user_id FROM user_history WHERE actual_to <= actual_from
 UNION ALL SELECT 'required', id, user_id FROM user_history WHERE first_name IS NULL OR last_name IS NULL OR email IS NULL

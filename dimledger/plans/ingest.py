@@ -42,37 +42,23 @@ def appended_batches(spark: SparkSession, location: str) -> set[str]:
     return {n[len(BATCH_DIR) :] for n in fs.list_names(spark, location) if n.startswith(BATCH_DIR)}
 
 
-def add_log_folder(spark: SparkSession, location: str, rows: DataFrame, name: str) -> bool:
-    """Add ``rows`` (log columns) as the batch folder ``name`` in one step; False if present."""
-    target = f"{location.rstrip('/')}/{BATCH_DIR}{name}"
+def add_folder(spark: SparkSession, location: str, rows: DataFrame, name: str) -> bool:
+    """Add ``rows`` as the folder ``name`` in one step; False if it is there already."""
+    target = f"{location.rstrip('/')}/{name}"
     if fs.exists(spark, target):
         return False
+    fs.mkdirs(spark, location)
     tmp = f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}"
-    rows.select(*[f.name for f in LOG_SCHEMA.fields]).write.parquet(tmp)
+    rows.write.parquet(tmp)
     moved = fs.rename_new(spark, tmp, target)
     if not moved:
         fs.delete_own(spark, tmp)
     return moved
 
 
-def add_log_folders(spark: SparkSession, location: str, rows: DataFrame, batch_col: str) -> list[str]:
-    """Add each batch of ``rows`` as its own batch folder, in one Spark write; every folder is
-    moved into place in one step, and batches already present are skipped. Returns the batch
-    names added."""
-    ensure_log(spark, location)
-    done = appended_batches(spark, location)
-    tmp = f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}"
-    rows.select(*[f.name for f in LOG_SCHEMA.fields]).withColumn("_b", F.col(batch_col)).write.partitionBy("_b").parquet(tmp)
-    added = []
-    for name in fs.list_names(spark, tmp):
-        if not name.startswith("_b="):
-            continue
-        batch = name[3:]
-        target = f"{location.rstrip('/')}/{BATCH_DIR}{batch}"
-        if batch not in done and fs.rename_new(spark, f"{tmp}/{name}", target):
-            added.append(batch)
-    fs.delete_own(spark, tmp)
-    return added
+def add_log_folder(spark: SparkSession, location: str, rows: DataFrame, name: str) -> bool:
+    """Add ``rows`` (log columns) as the batch folder ``name`` in one step; False if present."""
+    return add_folder(spark, location, rows.select(*[f.name for f in LOG_SCHEMA.fields]), f"{BATCH_DIR}{name}")
 
 
 def append_landing(

@@ -5,7 +5,7 @@
   published batch by batch, resuming after the last published batch when restarted. Late
   rows of each load are written as a side output.
 
-A load that stages nothing publishes nothing. A load on an empty history is a full load:
+A load that opens no version publishes nothing. A load on an empty history is a full load:
 every staged row opens a version and ids start at 1.
 """
 
@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimledger.functions.expressions import ntz
 from dimledger.operators.merge import max_version_id
 from dimledger.operators.replay import ReplayResult, _distinct_batches, replay
 from dimledger.operators.staging import mark_value
@@ -70,9 +69,9 @@ def _publish(store: SnapshotStore, head: Commit | None, result: ReplayResult, lo
         "changed": sum(r["changed_rows"] for r in rows),
         "unchanged": sum(r["unchanged_rows"] for r in rows),
     }
-    if counts["staged"] == 0:
-        return LoadOutcome(head, False, counts)
     opened = counts["new"] + counts["changed"]
+    if opened == 0:  # the history stays as it is
+        return LoadOutcome(head, False, counts)
     changed = cut_lineage(result.changed)
     commit = store.publish(
         changed,
@@ -112,12 +111,12 @@ def run_backfill(log: DataFrame, store: SnapshotStore, late_location: str | None
     done = head.batch if head is not None else None
     pending = [b for b in _distinct_batches(log, spec) if done is None or b > done]
     if not pending:
-        return head
-    visible = log.where(F.col(spec.batch) <= F.lit(pending[-1]))
-    result = _replay_from(store, head, visible, pending)
+        # Rows may have come for batches already loaded; those after the mark load now.
+        return run_cycle(log, store).commit
+    result = _replay_from(store, head, log, pending)
     report = result.report.collect()
     if late_location is not None:
-        own = result.late_rows.where(F.col(spec.batch) >= F.lit(pending[0]))
+        own = result.late_rows.where(F.coalesce(F.col(spec.batch), F.lit(pending[0])) >= F.lit(pending[0]))
         _write_late(store.spark, own, late_location, spec)
     loads = []
     opened = 0
@@ -140,7 +139,7 @@ def run_backfill(log: DataFrame, store: SnapshotStore, late_location: str | None
                 },
             }
         )
-    if not loads:
+    if opened == 0:
         return head
     return store.publish_loads(cut_lineage(result.changed), head, loads)
 
@@ -170,7 +169,7 @@ def read_late(spark: SparkSession, location: str, spec: DimensionSpec = USERS) -
             T.StructField(spec.sequence, T.TimestampNTZType()),
             T.StructField("mark", T.TimestampNTZType()),
             T.StructField("reason", T.StringType()),
-            T.StructField(spec.batch, T.IntegerType()),
+            T.StructField(spec.batch, spec.batch_type),
         ]
     )
     if not any(n.startswith(f"{spec.batch}=") for n in fs.list_names(spark, location)):
@@ -184,7 +183,3 @@ def full_load_into(log: DataFrame, store: SnapshotStore) -> LoadOutcome:
     if store.latest() is not None:
         raise RuntimeError("full load needs an empty history")
     return run_cycle(log, store, load_id="full-load")
-
-
-def empty_mark(spec: DimensionSpec = USERS):
-    return ntz(spec.floor)

@@ -19,7 +19,6 @@ def append_table(df: DataFrame, url: str, table: str, properties: dict | None =
     (
         df.write.mode("append")
         .option("batchsize", str(batch_size))
-        .option("createTableColumnTypes", ", ".join(f"{f.name} VARCHAR(4000)" for f in df.schema.fields if isinstance(f.dataType, T.StringType)))
         .jdbc(url, table, properties=properties or {})
     )
 

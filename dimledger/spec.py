@@ -8,7 +8,7 @@ the preset for the user-record change log this library was first written for.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ class DimensionSpec:
     sequence: str = "ts_db"
     log_id: str = "id"
     batch: str = "load_batch"
+    batch_type: T.DataType = field(default_factory=T.IntegerType)
     required: tuple[str, ...] = ("first_name", "last_name", "email")
     version_id: str = "id"
     valid_from: str = "actual_from"

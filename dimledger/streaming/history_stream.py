@@ -1,31 +1,30 @@
 """Keep the history current while the change log arrives as a stream.
 
-The log lands as files, one folder or file per load batch, each moved into the landing
-folder whole. Every micro-batch (``foreachBatch``):
-
-1. adds the batches it received to the *received log*, one folder per batch moved into
-   place in one step; a batch already there is skipped, so a micro-batch delivered twice
-   adds nothing;
-2. runs the per-batch backfill over everything received so far: one load per batch not
-   yet published, each published atomically, late rows written as a side output;
+The log lands as files, or as folders of files, each moved into the landing folder whole. A
+folder named ``arrival=<n>`` is one arrival; other rows arrive under their load batch. Every
+micro-batch (``foreachBatch``):
+
+1. keeps the rows it received in the *received log*, in one folder named for the micro-batch
+   and moved into place in one step, so that a micro-batch delivered twice adds nothing;
+2. runs one load per arrival, in ascending order, each published atomically; rows that never
+   load are written as a side output. A load sees every row received so far, whatever its load
+   batch, so rows of batches already loaded take part when they come after the mark;
 3. optionally replaces a current-only table with the new current rows, atomically.
 
 Progress lives in three places that agree after any stop: the stream checkpoint (files
-seen), the received log (batches kept) and the store's markers (batches published). On a
-restart the stream resumes from its checkpoint and step 2 continues after the last
-published batch, so the final history equals the batch backfill over the same batches,
-whether or not the stream stopped or a micro-batch was replayed.
-
-Only rows after the published mark can still load, and the backfill filters the received
-log on that before anything else, so each micro-batch does work in proportion to the new
-and still-pending rows rather than to the whole log.
+seen), the received log (micro-batches kept) and the store's markers (arrivals published). On
+a restart the stream resumes from its checkpoint and step 2 continues after the last
+published arrival. Each micro-batch reads the received log; only rows after the published
+mark go further than its scan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dimledger.plans import ingest as log_folders
@@ -44,10 +43,26 @@ class HistoryStreamPaths:
     current: str | None = None  # a current-only table next to the history
 
 
-def _apply(spark: SparkSession, paths: HistoryStreamPaths, batch: DataFrame, spec: DimensionSpec) -> None:
-    log_folders.add_log_folders(spark, paths.received, batch, spec.batch)
-    store = SnapshotStore(spark, paths.store, spec)
-    head = loads.run_backfill(log_folders.read_log(spark, paths.received), store, late_location=paths.late)
+ARRIVAL = "arrival"
+
+
+def by_arrival(spec: DimensionSpec = USERS) -> DimensionSpec:
+    """``spec`` with loads numbered by arrival instead of by the log's own batch numbers."""
+    return replace(spec, batch=ARRIVAL, batch_type=T.LongType())
+
+
+def _received(spark: SparkSession, paths: HistoryStreamPaths) -> DataFrame:
+    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField(ARRIVAL, T.LongType())])
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(paths.received)
+
+
+def apply_micro_batch(spark: SparkSession, paths: HistoryStreamPaths, batch: DataFrame, batch_id: int, spec: DimensionSpec = USERS) -> None:
+    """Keep and load one micro-batch of log rows with the column ``landed_in``, their file."""
+    named = F.nullif(F.regexp_extract("landed_in", rf"{ARRIVAL}=(\d+)", 1), F.lit("")).cast("long")
+    number = F.lit(batch_id << 32) + F.coalesce(named, F.col(spec.batch), F.lit(0))
+    log_folders.add_folder(spark, paths.received, batch.withColumn(ARRIVAL, number).drop("landed_in"), f"received={batch_id}")
+    store = SnapshotStore(spark, paths.store, by_arrival(spec))
+    head = loads.run_backfill(_received(spark, paths), store, late_location=paths.late)
     if paths.current is not None and head is not None:
         current = SnapshotStore(spark, paths.current, spec)
         latest = current.latest()
@@ -66,10 +81,11 @@ def start_history_stream(
     """Start the stream. With ``trigger_seconds`` it runs on a processing-time trigger;
     without, it processes what has arrived and stops (``availableNow``). Stop it with
     ``query.stop()``; a later start with the same paths resumes."""
-    source = spark.readStream.schema(LOG_SCHEMA).parquet(paths.landing)
+    files = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(paths.landing)
+    source = files.select("*", F.col("_metadata.file_path").alias("landed_in"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _apply(batch.sparkSession, paths, batch, spec)
+        apply_micro_batch(batch.sparkSession, paths, batch, batch_id, spec)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
     if trigger_seconds is None:

@@ -30,7 +30,7 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Start ingesting; ``availableNow`` when no trigger interval is given."""
     ingest.ensure_log(spark, paths.log)
-    source = spark.readStream.schema(PERSON_RECORD_SCHEMA).parquet(paths.landing)
+    source = spark.readStream.schema(PERSON_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(paths.landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest.append_landing(batch.sparkSession, batch, paths.log, paths.quarantine, dedupe=True, spec=spec)

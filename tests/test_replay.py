@@ -25,9 +25,9 @@ def loop_of_loads(log, history):
         if n == 0:
             continue
         if current.count() == 0:
-            current = merge.full_load(staged, staged_rows=n)
+            current = merge.full_load(staged)
         else:
-            current = merge.scd2_merge(current, staged, staged_rows=n)
+            current = merge.scd2_merge(current, staged)
         current = cut_lineage(current)
     return current
 
