@@ -33,7 +33,7 @@ class Capacity:
 
 
 #: Pieces and tokens that one task packs together. More fill sequences hardly better.
-GROUP_PIECES, GROUP_TOKENS = 20_000, 16_000_000
+GROUP_PIECES, GROUP_TOKENS = 10_000, 5_000_000
 #: Sequences filled less than this are packed again, together with those of other tasks.
 WELL_FILLED = 0.98
 SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, filled boolean"

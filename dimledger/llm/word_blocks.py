@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dimledger.llm.shared import stored
 from dimledger.llm.words import WordTable
 
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
 SCHEMA = "block long, doc_id long, learn boolean, words binary, number int, word binary, n long"
 
 

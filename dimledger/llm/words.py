@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: A worker forgets its words beyond this many, or beyond this many characters.
-MAX_WORDS, MAX_CHARS = 400_000, 8_000_000
+MAX_WORDS, MAX_CHARS = 200_000, 4_000_000
 #: Texts are handled together up to this many characters; a longer text goes alone.
 SLICE_CHARS = 1_000_000
 
