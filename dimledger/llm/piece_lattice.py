@@ -110,14 +110,13 @@ def best_path(word: Column, edges: Column) -> Column:
 
 
 def encode_words(words: DataFrame, path: str, kind: str) -> DataFrame:
-    """``words`` (word binary, distinct) with their piece ids."""
+    """``words`` (word string, distinct) with their piece ids; word comes back as binary."""
     sp = processor(path)
     unknown, byte_ids = sp.unk_id(), [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     with_bytes = byte_ids[0] != unknown
     pieces = piece_table(words.sparkSession, path)
     longest = max(len(sp.id_to_piece(i)) for i in range(sp.get_piece_size()))
-    named = words.select(F.col("word").cast("string").alias("word"))
-    edges = lattice(named.where(F.length("word") <= LONGEST_WORD), pieces, longest)
+    edges = lattice(words.where(F.length("word") <= LONGEST_WORD), pieces, longest)
     if kind == "bpe":
         edges = edges.withColumn("longer", F.filter("edges", lambda e: e["end"] - e["start"] > 1))
         borders = merged(F.col("word"), F.col("longer"))
@@ -143,7 +142,7 @@ def encode_words(words: DataFrame, path: str, kind: str) -> DataFrame:
             texts = [w.decode("utf-8", "surrogatepass")[1:].replace(SPACE, " ") for w in batch["word"]]
             yield batch.assign(ids=[processor(path).encode(t) for t in texts])
 
-    long = words.where(F.length(F.col("word").cast("string")) > LONGEST_WORD).select("word").mapInPandas(with_library, "word binary, ids array<int>")
+    long = words.where(F.length("word") > LONGEST_WORD).select(F.col("word").cast("binary")).mapInPandas(with_library, "word binary, ids array<int>")
     return short.unionByName(long)
 
 
@@ -157,7 +156,8 @@ def encode_texts(docs: DataFrame, path: str, kind: str = "bpe") -> DataFrame:
     texts, words = word_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(False).alias("learn")), split_units)
     # A fold costs far more than its row's bytes suggest, so Spark must not merge partitions.
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.select("word").repartition(tasks, "word").distinct()
+    # Strings from here on: the edges are then grouped where their words already are.
+    distinct = words.select(F.col("word").cast("string").alias("word")).repartition(tasks, "word").distinct()
     encoded = stored(encode_words(distinct, path, kind), "pieces")
 
     def put_back(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
