@@ -34,6 +34,46 @@ def test_repeated_passages_go_and_offsets_hold(spark):
     assert all(found[i].text == texts[i] and not found[i].removed for i in (1, 3, 4, 5))
 
 
+def test_passages_go_whole_wherever_they_begin_and_end(spark):
+    # Made-up words; the shared passage has no sentence end, or ends inside sentences.
+    rng = random.Random(5)
+
+    def words(count):
+        return " ".join("".join(rng.choices("aeioulmnrst", k=7)) for _ in range(count))
+
+    passage, ended = words(50), f"{words(15)}. {words(19)}. {words(16)}"
+    parts = [f"{words(12)}." for _ in range(4)]
+    texts = {
+        1: f"{words(9)} {passage} {words(9)}", 2: f"{words(30)} {ended} {words(5)}", 3: " ".join(f"{p} {words(8)}." for p in parts),
+        4: f"Own start {passage.upper()} own end", 5: f"Own start {ended}\nown end", 6: " ".join(parts), 7: "again " * 100, 8: f"{passage}\n{ended}",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert found[4].text == found[5].text == "Own start own end" and found[4].removed[0].text == f"{passage.upper()} "
+    # Sentences that occur earlier, but never one after the other, are no repeated passage.
+    assert all(found[i].text == texts[i] and not found[i].removed for i in (1, 2, 3, 6))
+    assert found[7].text == "again " * 20 and found[8].text == ""
+
+
+def test_cut_passages_equal_brute_force(spark):
+    rng = random.Random(7)
+    base = [rng.choice("abcdefgh") for _ in range(300)]
+    texts = {}
+    for n in range(60):
+        parts = [base[a : a + rng.randrange(3, 40)] for a in rng.choices(range(280), k=4)] + [["x", "y", "z"][: rng.randint(1, 3)] * rng.randrange(9)]
+        texts[n] = [w for part in rng.sample(parts, 5) for w in part]
+    first, kept = {}, {}
+    for n, words in texts.items():
+        cut = set()
+        for i in range(len(words) - 7):
+            doc, at = first.setdefault(tuple(words[i : i + 8]), (n, i))
+            if doc < n or i >= at + 8:
+                cut.update(range(i, i + 8))
+        kept[n] = [w for i, w in enumerate(words) if i not in cut]
+    docs = spark.createDataFrame([(n, " ".join(words)) for n, words in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in remove_repeats(docs, min_words=8).collect()} == kept
+
+
 def test_links_equal_brute_force(spark, odd_docs):
     rng = random.Random(3)
     base = [[f"w{rng.randrange(500)}" for _ in range(120)] for _ in range(6)]
