@@ -1,9 +1,10 @@
 """Scoring texts with a causal self-attention language model over subword ids.
 
-The model predicts the next subword id in two steps. The ids are dealt to classes of about
-equal weight by their counts in all training texts. Attention over the ids before gives the class,
-and the counts give the id within it, apart for ids that begin a word and ids inside one. Each task trains on windows of the training texts
-it holds, and the weights are averaged over tasks. For scoring, a text is cut into overlapping
+The model sees the subword ids before, each with an embedding of its own, and predicts the next
+in two steps. The ids are dealt to classes of about equal weight by their counts in all training
+texts. Attention over the ids before gives the class, and the counts give the id within it, apart
+for ids that begin a word and ids inside one. Each task trains on windows of the training texts it
+holds, and the weights are averaged over tasks, an embedding over the tasks that met its id. For scoring, a text is cut into overlapping
 windows, and each id is scored once, in the window that shows it enough of what came before.
 """
 
@@ -34,9 +35,10 @@ def split_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
-def shapes() -> dict[str, tuple[int, ...]]:
+def shapes(ids: int) -> dict[str, tuple[int, ...]]:
+    """Weights for so many subword ids and a mark before the first; every size is a multiple of DIM."""
     square = (DIM, DIM)
-    return {"embed": (CLASSES + 1, DIM), "place": (WINDOW, DIM), "q": square, "k": square, "v": square, "o": square, "in": (DIM, HIDDEN), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
+    return {"embed": (ids + 1, DIM), "place": (WINDOW, DIM), "q": square, "k": square, "v": square, "o": square, "in": (DIM, HIDDEN), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
 
 
 class Attention:
@@ -44,20 +46,23 @@ class Attention:
 
     def __init__(self, flat_weights: np.ndarray):
         self.flat, self.p, at = flat_weights.astype(np.float32), {}, 0
-        for name, shape in shapes().items():
+        others = sum(int(np.prod(shape)) for shape in shapes(-1).values())
+        for name, shape in shapes((len(flat_weights) - others) // DIM - 1).items():
             size = int(np.prod(shape))
             self.p[name] = self.flat[at : at + size].reshape(shape)
             at += size
 
     @staticmethod
-    def start(class_share: np.ndarray) -> np.ndarray:
+    def start(class_share: np.ndarray, ids: int) -> np.ndarray:
         rng = np.random.default_rng(3)
-        parts = [rng.standard_normal(s) / np.sqrt(s[0] if len(s) > 1 and s[0] in (DIM, HIDDEN) else 8) for s in list(shapes().values())[:-1]]
+        parts = [rng.standard_normal(s) / np.sqrt(s[0] if len(s) > 1 and s[0] in (DIM, HIDDEN) else 8) for s in list(shapes(ids).values())[:-1]]
+        # An id that training never meets then says next to nothing.
+        parts[0] *= 0.1
         parts[-1] *= 0.1
         return np.concatenate([*(p.ravel() for p in parts), np.log(class_share)]).astype(np.float32)
 
     def forward(self, inputs: np.ndarray, keep: bool = False):
-        """Log-probabilities of every class at every place of windows x places class numbers."""
+        """Log-probabilities of every class at every place of windows x places subword ids."""
         p, length = self.p, inputs.shape[1]
         x = p["embed"][inputs] + p["place"][:length]
         q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
@@ -72,8 +77,9 @@ class Attention:
         logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
         return logits, (inputs, x, q, k, v, share, seen, h, hidden) if keep else None
 
-    def gradient(self, kept, error: np.ndarray) -> np.ndarray:
-        """Gradient of the flat weights for the loss's slope at every logit."""
+    def gradient(self, kept, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient for the loss's slope at every logit, of the flat weights in rows of DIM: the
+        numbers of the rows that have one (embeddings of the ids seen, all else), and their values."""
         inputs, x, q, k, v, share, seen, h, hidden = kept
         p, flat2 = self.p, lambda a: a.reshape(-1, a.shape[-1])
         g = {"out": flat2(hidden).T @ flat2(error), "bias": flat2(error).sum(axis=0)}
@@ -87,10 +93,13 @@ class Attention:
         to_q, to_k = to_raw @ k, to_raw.transpose(0, 2, 1) @ q
         g["q"], g["k"], g["v"] = flat2(x).T @ flat2(to_q), flat2(x).T @ flat2(to_k), flat2(x).T @ flat2(to_v)
         to_x = to_h + to_q @ p["q"].T + to_k @ p["k"].T + to_v @ p["v"].T
-        g["embed"], g["place"] = np.zeros_like(p["embed"]), np.zeros_like(p["place"])
-        np.add.at(g["embed"], inputs, to_x)
+        g["place"] = np.zeros_like(p["place"])
         g["place"][: inputs.shape[1]] = to_x.sum(axis=0)
-        return np.concatenate([g[name].ravel() for name in shapes()])
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ids, first = np.unique(inputs.ravel()[order], return_index=True)
+        embed = np.add.reduceat(flat2(to_x)[order], first)
+        others = np.concatenate([g[name].ravel() for name in p if name != "embed"]).reshape(-1, DIM)
+        return np.concatenate([ids, len(p["embed"]) + np.arange(len(others))]), np.concatenate([embed, others])
 
 
 @dataclass
@@ -122,8 +131,8 @@ def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: n
     classes = model.classes[ids]
     # The id before each one; a mark of its own before the first.
     begin = (np.cumsum(lengths) - lengths)[lengths > 0]
-    before, opens = np.roll(classes, 1), np.roll(model.ends[ids], 1)
-    before[begin], opens[begin] = CLASSES, True
+    before, opens = np.roll(ids.astype(np.int64), 1), np.roll(model.ends[ids], 1)
+    before[begin], opens[begin] = len(model.classes), True
     hop = WINDOW - CONTEXT
     per_text = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // hop)), 0)
     text = np.repeat(np.arange(len(lengths)), per_text)
@@ -139,33 +148,47 @@ def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: n
     return sums_by_text(found + model.within[opens.astype(int), ids], lengths) / np.log(10)
 
 
+class Trainer:
+    """Adam steps from the model's weights; a row of weights moves only when it has a gradient."""
+
+    def __init__(self, model: LanguageModel):
+        self.classes, self.net = model.classes, Attention(model.weights.copy())
+        self.rows = self.net.flat.reshape(-1, DIM)
+        self.mean, self.square = np.zeros_like(self.rows), np.zeros_like(self.rows)
+        self.steps, self.step = np.zeros((len(self.rows), 1), np.float32), 0
+
+    def learn(self, windows: np.ndarray) -> None:
+        logits, kept = self.net.forward(windows[:, :-1], keep=True)
+        error, target = np.exp(logits), self.classes[windows[:, 1:, None]]
+        np.put_along_axis(error, target, np.take_along_axis(error, target, 2) - 1, 2)
+        at, g = self.net.gradient(kept, error / np.float32(error.shape[0] * WINDOW))
+        self.step += 1
+        self.steps[at] += 1
+        self.mean[at] += 0.1 * (g - self.mean[at])
+        self.square[at] += 0.001 * (g * g - self.square[at])
+        mean, square = self.mean[at] / (1 - 0.9 ** self.steps[at]), self.square[at] / (1 - 0.999 ** self.steps[at])
+        self.rows[at] -= 0.01 / (1 + self.step / 500) * mean / (np.sqrt(square) + 1e-8)
+
+
 def _train(model: LanguageModel, turn: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Attention(model.weights.copy())
-        mean, square, step, seen = np.zeros_like(net.flat), np.zeros_like(net.flat), 0, 0
+        trainer = Trainer(model)
         waiting: list[np.ndarray] = []
         for batch in batches:
             for text in batch["ids"]:
-                classes = model.classes[np.frombuffer(text, "<u2" if len(model.classes) <= 65_536 else "<u4")]
-                row = np.concatenate([[CLASSES], classes])
+                ids = np.frombuffer(text, "<u2" if len(model.classes) <= 65_536 else "<u4").astype(np.int64)
                 # Whole windows; a text shorter than one is repeated until it fills one.
-                row = np.resize(row, max(len(row), WINDOW + 1))
+                ids = np.resize(ids, max(len(ids), WINDOW))
+                row = np.concatenate([[len(model.classes)], ids])
                 count = (len(row) - 1) // WINDOW
                 first = (len(text) // 2 + turn * EVERY // ROUNDS) % EVERY
                 waiting += [row[n * WINDOW : n * WINDOW + WINDOW + 1] for n in range(min(first, count - 1), count, EVERY)]
                 while len(waiting) >= 64:
-                    windows = np.stack(waiting[:64])
+                    trainer.learn(np.stack(waiting[:64]))
                     del waiting[:64]
-                    logits, kept = net.forward(windows[:, :-1], keep=True)
-                    error, target = np.exp(logits), windows[:, 1:, None] % CLASSES
-                    np.put_along_axis(error, target, np.take_along_axis(error, target, 2) - 1, 2)
-                    g = net.gradient(kept, error / np.float32(error.shape[0] * WINDOW))
-                    step, seen = step + 1, seen + 64
-                    mean += 0.1 * (g - mean)
-                    square += 0.001 * (g * g - square)
-                    net.flat -= 0.01 / (1 + step / 500) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        if seen:
-            yield pd.DataFrame({"place": np.arange(len(net.flat)), "value": net.flat.astype(float) * seen, "seen": float(seen)})
+        moved = np.flatnonzero(trainer.steps)
+        if len(moved):
+            yield pd.DataFrame({"place": moved, "value": list(trainer.rows[moved]), "seen": trainer.steps[moved, 0].astype(float)})
 
     return run
 
@@ -225,7 +248,7 @@ def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         counts[r["id"]] = r["n"]
     counts[-1] = ends
     classes, within, share = deal_classes(counts.reshape(2, size))
-    model = LanguageModel(Attention.start(share), classes, within, ends_word)
+    model = LanguageModel(Attention.start(share, size), classes, within, ends_word)
     kind = "<u2" if size <= 65_536 else "<u4"
 
     def join_block(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
@@ -247,10 +270,10 @@ def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     encoded = stored(encoded, "encoded")
 
     for turn in range(ROUNDS):
-        trained = encoded.where("learn").select("ids").mapInPandas(_train(model, turn), "place int, value double, seen double")
-        rows = trained.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).collect()  # one row per weight
-        for r in rows:
-            model.weights[r["place"]] = r["value"]
+        trained = encoded.where("learn").select("ids").mapInPandas(_train(model, turn), "place int, value array<float>, seen double")
+        means = [(F.sum(F.col("value")[i] * F.col("seen")) / F.sum("seen")).alias(f"w{i}") for i in range(DIM)]
+        found = trained.groupBy("place").agg(*means).toArrow()  # at most one row per id and a few hundred
+        model.weights.reshape(-1, DIM)[found["place"].to_numpy()] = np.stack([found[f"w{i}"].to_numpy() for i in range(DIM)], axis=1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net = Attention(model.weights)

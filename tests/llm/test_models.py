@@ -5,6 +5,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 
 from dimledger.llm import attention_lm, neighbour_graph, quality, toxicity
 
@@ -50,7 +51,7 @@ def test_word_statistics_are_exact(spark, odd_docs, word_tokenizer):
 def test_windows_score_each_id_once():
     rng = np.random.default_rng(0)
     classes, within, share = attention_lm.deal_classes(rng.integers(0, 50, (2, 300)))
-    model = attention_lm.LanguageModel(attention_lm.Attention.start(share), classes, within, np.ones(300, bool))
+    model = attention_lm.LanguageModel(attention_lm.Attention.start(share, 300), classes, within, np.ones(300, bool))
     net = attention_lm.Attention(model.weights)
     ids, lengths = rng.integers(0, 300, 131), np.array([1, 0, 30, 100])
     together = attention_lm.text_log10(model, net, ids, lengths)
@@ -58,6 +59,25 @@ def test_windows_score_each_id_once():
     assert np.allclose(together, apart, atol=1e-4) and together[1] == 0
 
 
+def trained(model, texts, turns=1):
+    rows = {}
+    for turn in range(turns):
+        for part in attention_lm._train(model, turn)(iter([pd.DataFrame({"ids": [t.astype("<u2").tobytes() for t in texts]})])):
+            rows = dict(zip(part["place"], part["value"]))
+            model.weights.reshape(-1, attention_lm.DIM)[list(rows)] = np.stack(list(rows.values()))
+    return rows
+
+
+def test_model_tells_apart_ids_of_one_class():
+    # Ids 0 and 1 are of one class, but 0 is always followed by 2 and 1 by 3.
+    classes = np.array([0, 0, 1, 2])
+    model = attention_lm.LanguageModel(attention_lm.Attention.start(np.full(attention_lm.CLASSES, 1 / attention_lm.CLASSES), 4), classes, np.zeros((2, 4)), np.ones(4, bool))
+    rng = np.random.default_rng(4)
+    trained(model, [np.stack([p := rng.integers(0, 2, 32), p + 2], axis=1).ravel() for _ in range(6400)], turns=2)
+    logits, _ = attention_lm.Attention(model.weights).forward(np.array([[4, 0], [4, 1]]))
+    assert logits[0, 1].argmax() == 1 and logits[1, 1].argmax() == 2
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 24)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3020, [0.0] * 24), (3040, [float("nan")] * 24)]
