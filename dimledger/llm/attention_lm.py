@@ -177,15 +177,18 @@ def _train(model: LanguageModel, turn: int):
         for batch in batches:
             for text in batch["ids"]:
                 ids = np.frombuffer(text, "<u2" if len(model.classes) <= 65_536 else "<u4").astype(np.int64)
-                # Whole windows; a text shorter than one is repeated until it fills one.
+                # A text shorter than a window is repeated until it fills one; the last ends with the text.
                 ids = np.resize(ids, max(len(ids), WINDOW))
                 row = np.concatenate([[len(model.classes)], ids])
-                count = (len(row) - 1) // WINDOW
+                count = -(-len(ids) // WINDOW)
                 first = (len(text) // 2 + turn * EVERY // ROUNDS) % EVERY
-                waiting += [row[n * WINDOW : n * WINDOW + WINDOW + 1] for n in range(min(first, count - 1), count, EVERY)]
+                starts = [min(n * WINDOW, len(ids) - WINDOW) for n in range(min(first, count - 1), count, EVERY)]
+                waiting += [row[at : at + WINDOW + 1] for at in starts]
                 while len(waiting) >= 64:
                     trainer.learn(np.stack(waiting[:64]))
                     del waiting[:64]
+        if waiting:
+            trainer.learn(np.stack(waiting))
         moved = np.flatnonzero(trainer.steps)
         if len(moved):
             yield pd.DataFrame({"place": moved, "value": list(trainer.rows[moved]), "seen": trainer.steps[moved, 0].astype(float)})

@@ -78,6 +78,13 @@ def test_model_tells_apart_ids_of_one_class():
     assert logits[0, 1].argmax() == 1 and logits[1, 1].argmax() == 2
 
 
+def test_few_windows_and_ends_of_texts_are_learned():
+    model = attention_lm.LanguageModel(attention_lm.Attention.start(np.full(attention_lm.CLASSES, 1 / attention_lm.CLASSES), 50), np.arange(50), np.zeros((2, 50)), np.ones(50, bool))
+    # The second id from the end lies behind the last whole window, and only there.
+    text = np.append(np.arange(40) % 20, [48, 49])
+    assert 48 in trained(model, [text] * 3)
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 24)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3020, [0.0] * 24), (3040, [float("nan")] * 24)]
