@@ -3,14 +3,15 @@
 NN-descent: every vector keeps a list of its nearest vectors found so far. It starts with the
 nearest in two random groups. Then, round after round, a vector's neighbours, and some of those it
 is a neighbour of, are brought together and compared with each other, since neighbours of a
-neighbour are likely neighbours. Queries walk the finished graph greedily, from their nearest
-known vectors to the neighbours of these.
+neighbour are likely neighbours, until the lists hardly change. Queries walk the finished graph
+greedily, from their nearest known vectors to the neighbours of these, until none is nearer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,12 @@ GRAPH = "node long, ids array<long>, sims array<float>"
 
 @dataclass(frozen=True)
 class Descent:
-    """List length, rounds, size of the random groups at the start, and steps of a query."""
+    """List length, size of the random groups at the start, and the share of list entries that a
+    round must renew for another to follow."""
 
     neighbours: int = 32
-    rounds: int = 4
     group: int = 2048
-    steps: int = 1
+    renewed: float = 0.001
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def neighbour_graph(vectors: DataFrame, how: Descent = Descent()) -> DataFrame:
     parted = twice.withColumn("part", part).repartition("part").sortWithinPartitions("part")
     both = parted.mapInPandas(_start(how.neighbours), GRAPH).repartition("node").sortWithinPartitions("node")
     graph = stored(both.mapInPandas(_merge(how.neighbours), GRAPH), "graph")
-    for turn in range(how.rounds):
+    entries = points.count() * how.neighbours
+    for turn in count():
         near = graph.select(F.col("node").alias("hub"), F.explode("ids").alias("node"))
         # A vector near to very many others meets only about as many of them as its list is long.
         wanted = near.groupBy("node").agg((F.lit(float(how.neighbours)) / F.count("*")).alias("share"))
@@ -120,8 +122,10 @@ def neighbour_graph(vectors: DataFrame, how: Descent = Descent()) -> DataFrame:
         members = near.unionByName(back).distinct().join(points.join(least, "node"), "node")
         found = members.repartition("hub").sortWithinPartitions("hub").mapInPandas(_compare, GRAPH)
         lists = graph.unionByName(found).repartition("node").sortWithinPartitions("node")
-        graph = stored(lists.mapInPandas(_merge(how.neighbours), GRAPH), "graph")
-    return graph
+        before, graph = graph.select("node", F.col("ids").alias("old")), stored(lists.mapInPandas(_merge(how.neighbours), GRAPH), "graph")
+        renewed = graph.join(before, "node", "left").agg(F.sum(F.size(F.array_except("ids", F.coalesce("old", F.array().cast("array<long>")))))).first()[0]
+        if (renewed or 0) <= how.renewed * entries:
+            return graph
 
 
 def _rank(count: int):
@@ -138,19 +142,21 @@ def _rank(count: int):
 def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, count: int, how: Descent = Descent()) -> DataFrame:
     """The ``count`` nearest vectors found for each of ``queries`` (query: a node of the graph).
 
-    Each step adds the neighbours of all vectors that a query holds, scores them on the original
-    vectors in double precision, and keeps as many as a list of the graph is long. Returns
-    query, rank from 1, node and score, ties to the smaller id.
+    Each step adds the neighbours of the vectors that a query has newly found, scores them on the
+    original vectors in double precision, and keeps as many as a list of the graph is long, until
+    no query finds a nearer one. Returns query, rank from 1, node and score, ties to the smaller id.
     """
-    held = queries.join(graph, F.col("query") == F.col("node")).select("query", F.explode("ids").alias("node"))
-    for step in range(how.steps):
-        reached = held.join(graph.select("node", "ids"), "node").select("query", F.explode("ids").alias("node"))
-        every = held.unionByName(reached).unionByName(queries.select("query", F.col("query").alias("node"))).distinct()
+    held = fresh = queries.join(graph, F.col("query") == F.col("node")).select("query", F.explode("ids").alias("node"))
+    own = queries.select("query", F.col("query").alias("node"))
+    while True:
+        reached = fresh.join(graph.select("node", "ids"), "node").select("query", F.explode("ids").alias("node"))
+        every = held.unionByName(reached).unionByName(own).distinct()
         scored = every.join(vectors, "node").repartition("query").sortWithinPartitions("query")
-        keep = count if step == how.steps - 1 else how.neighbours
-        ranked = stored(scored.mapInPandas(_rank(keep), "query long, rank int, node long, score double"), "nearest")
+        ranked = stored(scored.mapInPandas(_rank(max(count, how.neighbours)), "query long, rank int, node long, score double"), "nearest")
+        fresh = stored(ranked.select("query", "node").join(held, ["query", "node"], "left_anti"), "fresh")
+        if fresh.isEmpty():
+            return ranked.where(F.col("rank") <= count)
         held = ranked.select("query", "node")
-    return ranked
 
 
 def nearest(vectors: DataFrame, every: int, count: int, how: Descent = Descent()) -> DataFrame:

@@ -85,6 +85,16 @@ def test_few_windows_and_ends_of_texts_are_learned():
     assert 48 in trained(model, [text] * 3)
 
 
+def test_neighbours_are_found_from_a_poor_start(spark):
+    vectors = np.random.default_rng(2).standard_normal((3000, 24)).astype(np.float32)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbour_graph.nearest(docs, 20, 10, neighbour_graph.Descent(neighbours=12, group=15)).collect()
+    sims = vectors @ vectors.T
+    np.fill_diagonal(sims, -np.inf)
+    best = {q: set(np.argsort(-sims[q])[:10].tolist()) for q in range(0, 3000, 20)}
+    assert sum(r.vec_id in best[r.query_id] for r in found) / (10 * len(best)) >= 0.9
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 24)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3020, [0.0] * 24), (3040, [float("nan")] * 24)]
