@@ -3,7 +3,7 @@
 import pytest
 
 from compare import same_rows
-from conftest import data_dir
+from folders import data_dir
 from dimledger.oracle import statements
 from dimledger.plans import runs
 

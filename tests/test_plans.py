@@ -1,6 +1,6 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
-from conftest import data_dir
+from folders import data_dir
 from dimledger.plans import runs
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from dimledger.operators import merge, staging
 from dimledger.operators.replay import replay
 from dimledger.plans import loads

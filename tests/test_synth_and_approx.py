@@ -5,7 +5,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from dimledger.functions.expressions import CANONICAL_UUID
 from dimledger.operators import profiling, synth
 from dimledger.sources.tables import TableFolder
