@@ -11,12 +11,15 @@ from dimledger.llm import (
     attention_lm,
     best_fit_packing,
     exact_dedup,
+    hard_negatives,
     jaccard_join,
     neighbour_graph,
     packed_tokens,
     piece_lattice,
     quality,
+    source_mix,
     substring_dedup,
+    token_alignment,
     toxicity,
 )
 from dimledger.llm.shared import stored, table
@@ -82,3 +85,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is by word counts and by the language model."""
     return attention_lm.score_texts(table(spark, folder, "documents"), word_tokenizer())
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.aligned_tokens(table(spark, folder, "documents"), *files)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    return source_mix.mix_sources(table(spark, folder, "documents"), weights=(5, 2, 1), max_copies=3)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh first moves to the next label, as
+    a stand-in for wrongly labelled rows."""
+    rows = table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    points = hard_negatives.integer_vectors(rows.withColumn("label", moved))
+    return hard_negatives.hard_negatives(points, F.col("node") % 100 == 0)
