@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from dimledger.llm.shared import stored
 from dimledger.llm.words import WordTable, gather, slices
 
 #: A block of texts ends after this many characters or distinct words.
-BLOCK_CHARS, BLOCK_WORDS = 16_000_000, 600_000
+BLOCK_CHARS, BLOCK_WORDS = 24_000_000, 600_000
 #: An id pair is one number: the first id times this, plus the second.
 PAIR = 1 << 24
 
@@ -74,19 +75,34 @@ class Tokenizers:
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
 
-    def cut(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each word by both; none where the tokens' bytes differ from the word's."""
-        first, second = [], []
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            first += [e.ids for e in self.first.encode_batch([" " + w for w in part], add_special_tokens=False)]
-            second += self.second.encode(part, num_threads=1)
-        a_bytes, b_bytes = self.first_bytes.__getitem__, self.second_bytes.__getitem__
-        for i, word in enumerate(words):
-            whole = (" " + word).encode()
-            if b"".join(map(a_bytes, first[i])) != whole or b"".join(map(b_bytes, second[i])) != whole:
-                first[i], second[i] = [], []
-        return first, second
+    def cut(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Ids of all words and their number per word, by both; none where the tokens' bytes
+        differ from the word's."""
+        found = []
+        for at in range(0, len(words), 1000):
+            # Arrays at once: millions of small lists would keep Python's collector busy.
+            found.append(self._cut(words[at : at + 1000]))
+        a_ids, a_sizes, b_ids, b_sizes = map(np.concatenate, zip(*found))
+        return (a_ids, a_sizes), (b_ids, b_sizes)
+
+    def _cut(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        spaced = [" " + w for w in words]
+        a = _flat([e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)])
+        b = _flat(self.second.encode(words, num_threads=1))
+        if _same_bytes(spaced, *a, self.first_bytes) and _same_bytes(spaced, *b, self.second_bytes):
+            return (*a, *b)
+        if len(words) == 1:
+            return (a[0][:0], a[1] * 0, b[0][:0], b[1] * 0)
+        half = len(words) // 2
+        return tuple(map(np.concatenate, zip(self._cut(words[:half]), self._cut(words[half:]))))
+
+
+def _same_bytes(words: list[str], ids: np.ndarray, sizes: np.ndarray, token_bytes: list[bytes]) -> bool:
+    """Whether the tokens of every word hold exactly its bytes."""
+    tokens = list(map(token_bytes.__getitem__, ids.tolist()))
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))])[np.cumsum(sizes)]
+    whole = list(map(str.encode, words))
+    return b"".join(tokens) == b"".join(whole) and np.array_equal(ends, np.cumsum(np.fromiter(map(len, whole), np.int64, len(whole))))
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +113,13 @@ def tokenizers(byte_level_file: str, piece_model: str) -> Tokenizers:
 
 def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((x for one in lists for x in one), np.int64, int(sizes.sum())), sizes
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting whole numbers is faster than hashing them."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
 
 
 def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,13 +140,14 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return group[: len(a_ends)], group[len(a_ends) :], np.repeat(np.arange(len(a_ends)), overlapping), gather(first, overlapping)
 
 
-def _written_groups(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, sizes: np.ndarray) -> list[str]:
-    """Each word's groups as text, ``a1,a2|b1;a3|b2,b3``, given its number of tokens."""
+def _written_groups(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, sizes: np.ndarray, digits: np.ndarray) -> list[str]:
+    """Each word's groups as text, ``a1,a2|b1;a3|b2,b3``, given its number of tokens and the
+    digits of every id."""
     ids, group, side = np.concatenate([a, b]), np.concatenate([a_group, b_group]), np.repeat([0, 1], [len(a), len(b)])
     order = np.lexsort((np.arange(len(ids)), side, group))
     ids, group, side = ids[order], group[order], side[order]
     parts = np.empty(2 * len(ids), object)
-    parts[::2] = list(map(str, ids.tolist()))
+    parts[::2] = digits[ids]
     same_group = np.concatenate([group[1:] == group[:-1], [False]])[: len(ids)]
     same_side = np.concatenate([side[1:] == side[:-1], [False]])[: len(ids)]
     parts[1::2] = np.array([";", "|", ","], object)[same_group.astype(int) + (same_group & same_side)]
@@ -144,12 +167,13 @@ class _Block:
         self.seen: list[tuple[np.ndarray, np.ndarray]] = []
         self.a_length = np.fromiter(map(len, both.first_bytes), np.int64, len(both.first_bytes))
         self.b_length = np.fromiter(map(len, both.second_bytes), np.int64, len(both.second_bytes))
+        self.digits = np.array(list(map(str, range(max(len(self.a_length), len(self.b_length))))), object)
 
     def learn(self) -> None:
         words = self.table.take_fresh()
         if not words:
             return
-        (a, a_sizes), (b, b_sizes) = map(_flat, self.both.cut(words))
+        (a, a_sizes), (b, b_sizes) = self.both.cut(words)
         a_group, b_group, left, right = align(np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b]))
         word_of_a = np.repeat(np.arange(len(words)), a_sizes)
         links = np.bincount(word_of_a[left], minlength=len(words))
@@ -157,7 +181,7 @@ class _Block:
         opened = np.diff(a_group, prepend=-1) > 0
         groups = np.bincount(word_of_a[opened], minlength=len(words))
         self.counts = np.concatenate([self.counts, np.stack([a_sizes, b_sizes, groups, links], 1)])
-        self.written += _written_groups(a, b, a_group, b_group, a_sizes + b_sizes)
+        self.written += _written_groups(a, b, a_group, b_group, a_sizes + b_sizes, self.digits)
         self.starts = np.concatenate([self.starts, len(self.pairs) + np.cumsum(links) - links])
         self.pairs = np.concatenate([self.pairs, a[left] * PAIR + b[right]])
 
@@ -179,11 +203,11 @@ class _Block:
     def _count_pairs(self, found: list[np.ndarray]) -> None:
         """Note in how many of these texts each id pair is linked."""
         count = max(1, len(self.table))
-        words = np.unique(np.repeat(np.arange(len(found)), [len(r) for r in found]) * count + np.concatenate(found))
+        words = _distinct(np.repeat(np.arange(len(found)), [len(r) for r in found]) * count + np.concatenate(found))
         text, word = np.divmod(words, count)
         links = self.counts[word, 3]
         linked, number = np.unique(self.pairs[gather(self.starts[word], links)], return_inverse=True)
-        once = np.unique(np.repeat(text, links) * max(1, len(linked)) + number)
+        once = _distinct(np.repeat(text, links) * max(1, len(linked)) + number)
         self.seen.append((linked, np.bincount(once % max(1, len(linked)), minlength=len(linked))))
 
     def full(self) -> bool:
