@@ -20,8 +20,8 @@ LANDING_KEY = "record_uuid"
 LANDING_COLUMNS = [f.name for f in PERSON_RECORD_SCHEMA.fields]
 
 
-def conform_records(records: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
-    """Map landing records to the change-log columns (no log id yet)."""
+def conform_records(records: DataFrame, spec: DimensionSpec = USERS, *kept: str) -> DataFrame:
+    """Map landing records to the change-log columns (no log id yet), with further columns ``kept``."""
     return records.select(
         clean_uuid(F.col(LANDING_KEY)).alias(spec.key),
         F.col("first_name"),
@@ -32,9 +32,22 @@ def conform_records(records: DataFrame, spec: DimensionSpec = USERS) -> DataFram
         F.col("updated_at"),
         F.col("ts_db"),
         F.col(LANDING_BATCH).cast("int").alias(spec.batch),
+        *kept,
     )
 
 
+def missing_fields(spec: DimensionSpec = USERS):
+    """Names of the required fields that a row lacks, separated by commas."""
+    return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required])
+
+
+def rejection_reasons(records: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
+    """Per landing batch, why it is rejected: rows without each required field. NULL if accepted."""
+    counts = records.groupBy(LANDING_BATCH).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required])
+    why = F.concat_ws(", ", *[F.when(F.col(c) > 0, F.concat(F.lit(f"{c} missing in "), F.col(c).cast("string"), F.lit(" rows"))) for c in spec.required])
+    return counts.select(LANDING_BATCH, F.nullif(why, F.lit("")).alias("reason"))
+
+
 def _missing_any(spec: DimensionSpec):
     cond = F.lit(False)
     for c in spec.required:
@@ -64,9 +77,8 @@ def dedupe_person_records(records: DataFrame) -> DataFrame:
 def rejected_person_records(records: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
     """Distinct landing rows missing a required field, naming the missing fields."""
     distinct = records.select(*LANDING_COLUMNS).distinct()
-    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required])
     return distinct.where(_missing_any(spec)).select(
-        LANDING_BATCH, LANDING_KEY, "first_name", "last_name", "email", missing.alias("missing")
+        LANDING_BATCH, LANDING_KEY, "first_name", "last_name", "email", missing_fields(spec).alias("missing")
     )
 
 
@@ -85,15 +97,8 @@ def landing_batch_report(records: DataFrame, spec: DimensionSpec = USERS) -> Dat
     )
 
 
-def accepted_batches(records: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
-    """Landing batch numbers in which no row misses a required field."""
-    return records.groupBy(LANDING_BATCH).agg(F.count_if(_missing_any(spec)).alias("_bad")).where("_bad = 0").select(LANDING_BATCH)
-
-
 def append_order(spec: DimensionSpec = USERS) -> list:
-    """A total order of conformed rows in which new log ids are handed out: batch first."""
-    return [
-        F.col(spec.batch).asc(),
-        F.col(spec.sequence).asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in spec.payload if c != spec.sequence],
-    ]
+    """A total order of conformed rows in which new log ids are handed out: by batch, time and key,
+    then by tracked and carried columns, so that of rows with the same key and time the greatest
+    counts as the newest."""
+    return [F.col(c).asc_nulls_first() for c in (spec.batch, spec.sequence, spec.key, *spec.tracked, *spec.carried)]

@@ -40,6 +40,7 @@ from dimledger.functions.ids import number_rows
 from dimledger.operators.merge import max_version_id
 from dimledger.operators.staging import mark_value
 from dimledger.session import cut_lineage
+from dimledger.sources.daily_log import since
 from dimledger.sources.snapshots import CLOSED_IN, OPENED_IN
 from dimledger.spec import USERS, DimensionSpec
 
@@ -61,6 +62,7 @@ class ReplayResult:
     late_rows: DataFrame
     opened: DataFrame
     rounds: int
+    new_keys: list[int]  # keys that each load made known
 
 
 def _ntz_array(values: list[_dt.datetime]) -> Column:
@@ -75,20 +77,22 @@ def _cycle_map(spark, batches: list) -> DataFrame:
 def _with_cycle(log: DataFrame, batches: list, spec: DimensionSpec) -> DataFrame:
     """Attach the load number a log row first becomes visible in. Rows of batches before the
     first load, or of none, are visible from the first load; rows after the last load are left out."""
-    if spec.batch not in log.columns:
-        return log.withColumn(_CYCLE, F.lit(1))
+    if spec.batch not in log.columns or len(batches) == 1:
+        rows = log if spec.batch not in log.columns or batches == [None] else log.where(F.coalesce(F.col(spec.batch) <= F.lit(batches[0]), F.lit(True)))
+        return rows.withColumn(_CYCLE, F.lit(1))
     first, last = batches[0], batches[-1]
     b = F.coalesce(F.col(spec.batch), F.lit(first))
     clamped = log.where(b <= F.lit(last)).withColumn("_batch", F.when(b < F.lit(first), F.lit(first)).otherwise(b).cast("long"))
-    # One row per load: bounded by the number of batches, which the caller collected.
-    mapping = F.broadcast(_cycle_map(log.sparkSession, batches))
-    return clamped.join(mapping, "_batch").drop("_batch")
+    return clamped.join(_cycle_map(log.sparkSession, batches), "_batch").drop("_batch")
 
 
-def _distinct_batches(log: DataFrame, spec: DimensionSpec) -> list:
+def pending_batches(log: DataFrame, spec: DimensionSpec, after: int | None = None) -> list:
+    """The log's batches after ``after``, ascending. [None], one load, for rows of no batch."""
     if spec.batch not in log.columns:
         return [None]
-    return [r[0] for r in log.select(spec.batch).where(F.col(spec.batch).isNotNull()).distinct().orderBy(spec.batch).collect()]
+    batch = F.col(spec.batch)
+    found = [r[0] for r in log.where(batch.isNotNull() if after is None else batch > after).select(batch).distinct().orderBy(batch).collect()]
+    return found or ([None] if after is None and not log.isEmpty() else [])
 
 
 def _events(log: DataFrame, history: DataFrame, batches: list, spec: DimensionSpec) -> DataFrame:
@@ -103,8 +107,10 @@ def _events(log: DataFrame, history: DataFrame, batches: list, spec: DimensionSp
     events = newest.where(F.col("_prev_best").isNull() | (F.col(_SEQ_ID) > F.col("_prev_best"))).drop("_prev_best")
 
     tracked = F.struct(*spec.tracked)
+    # Only keys with events matter, however long the history is.
+    events = cut_lineage(events)
     summary = (
-        history.where(F.col(key).isNotNull())
+        history.join(events.select(key).where(F.col(key).isNotNull()), key, "left_semi")
         .groupBy(key)
         .agg(
             F.lit(True).alias("_known"),
@@ -173,7 +179,7 @@ def replay(
     ascending), starting from ``history``. Each load sees every log row of its batch and all
     earlier ones."""
     spark = log.sparkSession
-    batches = list(batches) if batches is not None else _distinct_batches(log, spec)
+    batches = list(batches) if batches is not None else pending_batches(log, spec)
     w0 = start_mark if start_mark is not None else mark_value(history, spec)
     base_id = start_id if start_id is not None else max_version_id(history, spec)
     if start_rows is None:
@@ -183,12 +189,12 @@ def replay(
         empty = log.limit(0)
         return ReplayResult(
             history, history.limit(0), [], [w0], base_id, start_rows, _empty_report(spark, spec),
-            _late_rows(empty, [None], [w0], spec), empty, 0,
+            _late_rows(empty, [None], [w0], spec), empty, 0, [],
         )
 
     # Rows at or before the starting mark can never be staged, nor can they hide a later
     # row that could: a row they outrank is not after the mark either.
-    candidates = log.where(F.col(spec.sequence) > ntz(w0))
+    candidates = since(log, w0, spec)
     events = cut_lineage(_events(candidates, history, batches, spec))
 
     marks = [w0] * (k + 1)
@@ -222,7 +228,8 @@ def replay(
         .agg(F.count_if(F.col("_kind") == "new").alias("new"), F.count_if(F.col("_kind") == "changed").alias("changed"))
         .collect()
     }
-    total_opened = sum(a + b for a, b in per_cycle_counts.values())
+    # A load never leaves a key without a current version, so only first versions add one.
+    new_keys = {r[0]: r[1] for r in opened.where((F.col("_kind") == "new") & F.col(key).isNotNull()).groupBy(_CYCLE).count().collect()}
 
     versions = opened.select(
         *spec.payload,
@@ -278,7 +285,7 @@ def replay(
 
     report = _report(spark, events, marks, batches, per_cycle_counts, start_rows, spec)
     late = _late_rows(log, batches, marks, spec)
-    return ReplayResult(result, changed, batches, marks, base_id, start_rows, report, late, opened, rounds)
+    return ReplayResult(result, changed, batches, marks, base_id, start_rows, report, late, opened, rounds, [new_keys.get(i, 0) for i in range(1, k + 1)])
 
 
 def _report_schema(spec: DimensionSpec) -> T.StructType:
@@ -334,10 +341,7 @@ def _report(spark, events: DataFrame, marks, batches, per_cycle_counts, start_ro
 
 def _late_rows(log: DataFrame, batches: list, marks: list, spec: DimensionSpec) -> DataFrame:
     """Log rows that never load: no sequence value, or not after the mark their load starts from."""
-    if not batches or batches == [None] and spec.batch not in log.columns:
-        rows = log.withColumn(_CYCLE, F.lit(1))
-    else:
-        rows = _with_cycle(log, batches, spec)
+    rows = _with_cycle(log, batches, spec)
     start = F.element_at(_ntz_array(marks[: max(1, len(batches))]), F.col(_CYCLE))
     late = rows.withColumn("mark", start).where(F.col(spec.sequence).isNull() | (F.col(spec.sequence) <= F.col("mark")))
     cols = [spec.log_id, spec.key, spec.sequence] + ([spec.batch] if spec.batch in log.columns else [])

@@ -1,64 +1,50 @@
 """Appending landing batches to the change log, each batch all or nothing.
 
-The change log is a folder of batch folders, read recursively with the fixed log schema.
-Each batch is written aside under a hidden name and then moved into place in one rename,
-so a reader (and a load) sees a batch entirely or not at all, and a batch folder that
-already exists marks the batch as appended: a rerun or a restarted stream skips it.
-Rejected batches go to a quarantine folder with the reason for each row.
+A record is known by a digest of all its columns, which the log keeps beside its rows. Only copies
+of a record that the log does not have yet are appended, so a batch may come in several parts, be
+delivered again, or be half done when a job stops: every record still arrives once. Nothing of a
+batch in which a record lacks a required field is appended; all its records go to quarantine with
+the reason, as does whatever comes for that batch later.
 """
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimledger.functions.ids import number_rows
 from dimledger.operators import ingest as ops
+from dimledger.plans import loads
 from dimledger.session import cut_lineage
-from dimledger.sources import fs
-from dimledger.spec import LOG_SCHEMA, USERS, DimensionSpec
+from dimledger.sources.daily_log import DailyLog
+from dimledger.sources.snapshots import Commit, SnapshotStore
+from dimledger.spec import LOG_SCHEMA, PERSON_RECORD_SCHEMA, USERS, DimensionSpec
 
-BATCH_DIR = "batch="
+RECORD = "record_digest"
+_LANDED_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField(RECORD, T.StringType())])
+QUARANTINE_SCHEMA = T.StructType([*PERSON_RECORD_SCHEMA.fields, T.StructField("missing", T.StringType()), T.StructField("reason", T.StringType()), T.StructField(RECORD, T.StringType())])
+#: Quarantined records are kept like a log: by day of their writer's clock, in whole parts.
+_QUARANTINE = replace(USERS, log_id=ops.LANDING_BATCH)
 
 
-def read_log(spark: SparkSession, location: str) -> DataFrame:
-    """The change log kept as a folder of batch folders."""
-    if not fs.exists(spark, location):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(location)
+def landed_log(spark: SparkSession, location: str, spec: DimensionSpec = USERS) -> DailyLog:
+    """The change log at ``location``, as landing batches are appended to it."""
+    return DailyLog(spark, location, spec, _LANDED_SCHEMA)
 
 
-def ensure_log(spark: SparkSession, location: str) -> bool:
-    """Create an empty change-log folder if absent; tells whether it existed."""
-    if fs.exists(spark, location):
-        return True
-    fs.mkdirs(spark, location)
-    return False
+def quarantine(spark: SparkSession, location: str) -> DailyLog:
+    return DailyLog(spark, location, _QUARANTINE, QUARANTINE_SCHEMA)
 
 
-def appended_batches(spark: SparkSession, location: str) -> set[str]:
-    return {n[len(BATCH_DIR) :] for n in fs.list_names(spark, location) if n.startswith(BATCH_DIR)}
-
-
-def add_folder(spark: SparkSession, location: str, rows: DataFrame, name: str) -> bool:
-    """Add ``rows`` as the folder ``name`` in one step; False if it is there already."""
-    target = f"{location.rstrip('/')}/{name}"
-    if fs.exists(spark, target):
-        return False
-    fs.mkdirs(spark, location)
-    tmp = f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}"
-    rows.write.parquet(tmp)
-    moved = fs.rename_new(spark, tmp, target)
-    if not moved:
-        fs.delete_own(spark, tmp)
-    return moved
-
-
-def add_log_folder(spark: SparkSession, location: str, rows: DataFrame, name: str) -> bool:
-    """Add ``rows`` (log columns) as the batch folder ``name`` in one step; False if present."""
-    return add_folder(spark, location, rows.select(*[f.name for f in LOG_SCHEMA.fields]), f"{BATCH_DIR}{name}")
+def _not_there_yet(records: DataFrame, batch: str, held: DataFrame, held_batch: str) -> DataFrame:
+    """Copies of ``records`` (with ``copies``) beyond those that ``held`` has of the same batch."""
+    had = held.where(F.col(RECORD).isNotNull()).groupBy(F.col(held_batch).alias("_b"), F.col(RECORD).alias("_r")).agg(F.count(F.lit(1)).alias("_had"))
+    same = F.col(batch).eqNullSafe(F.col("_b")) & (F.col(RECORD) == F.col("_r"))
+    left = records.join(had, same, "left").withColumn("_more", F.col("copies") - F.coalesce("_had", F.lit(0)))
+    return left.where("_more > 0").withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_more")))).select(*records.columns)
 
 
 def append_landing(
@@ -71,65 +57,39 @@ def append_landing(
 ) -> DataFrame:
     """Append the accepted landing batches of ``records`` to the log; return the rows appended
     by this call. With ``dedupe`` identical landing rows count once."""
-    ensure_log(spark, log_location)
-    done = appended_batches(spark, log_location)
-    rows = records.select(*ops.LANDING_COLUMNS)
-    if dedupe:
-        rows = rows.distinct()
-    pending = rows.where(~F.col(ops.LANDING_BATCH).cast("string").isin(list(done))) if done else rows
-    complete_by_batch = {r[0]: r[1] for r in pending.groupBy(ops.LANDING_BATCH).agg(F.count_if(_missing(spec)) == 0).collect()}
-    accepted = sorted(b for b, ok in complete_by_batch.items() if ok)
-    rejected = sorted(b for b, ok in complete_by_batch.items() if not ok)
-
-    if quarantine_location is not None and rejected:
-        quarantined = ops.rejected_person_records(pending.where(F.col(ops.LANDING_BATCH).isin(rejected)), spec)
-        _write_once_per_batch(spark, quarantined, quarantine_location)
-
-    if not accepted:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    log = read_log(spark, log_location)
-    start = int(log.agg(F.coalesce(F.max(spec.log_id), F.lit(0))).first()[0])
-    conformed = ops.conform_records(pending.where(F.col(ops.LANDING_BATCH).isin(accepted)), spec)
-    numbered = cut_lineage(number_rows(conformed, ops.append_order(spec), start, spec.log_id))
-    added = []
-    for b in accepted:
-        if add_log_folder(spark, log_location, numbered.where(F.col(spec.batch) == F.lit(b)), str(b)):
-            added.append(str(b))
-    if not added:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return read_log(spark, log_location).where(F.col(spec.batch).cast("string").isin(added))
-
-
-def _missing(spec: DimensionSpec):
-    cond = F.lit(False)
-    for c in spec.required:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
-def _write_once_per_batch(spark: SparkSession, rows: DataFrame, location: str) -> None:
-    root = location.rstrip("/")
-    tmp = f"{root}/.pending-{uuid.uuid4().hex}"
-    rows.withColumn("_b", F.col(ops.LANDING_BATCH)).write.partitionBy("_b").parquet(tmp)
-    for name in fs.list_names(spark, tmp):
-        if name.startswith("_b="):
-            fs.rename_new(spark, f"{tmp}/{name}", f"{root}/{BATCH_DIR}{name[3:]}")
-    fs.delete_own(spark, tmp)
-
-
-def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [
-            T.StructField(ops.LANDING_BATCH, T.IntegerType()),
-            T.StructField(ops.LANDING_KEY, T.StringType()),
-            T.StructField("first_name", T.StringType()),
-            T.StructField("last_name", T.StringType()),
-            T.StructField("email", T.StringType()),
-            T.StructField("missing", T.StringType()),
-        ]
-    )
-    if not fs.exists(spark, location):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location)
+    log = landed_log(spark, log_location, spec)
+    log.create()
+    batch = ops.LANDING_BATCH
+    digest = F.sha2(F.to_json(F.struct(*ops.LANDING_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    rows = ops.dedupe_person_records(records).withColumn(RECORD, digest)
+    rows = rows.withColumn("copies", F.lit(1).cast("long")) if dedupe else rows
+    checked = cut_lineage(rows.join(ops.rejection_reasons(records, spec).withColumnRenamed(batch, "_of"), F.col(batch).eqNullSafe(F.col("_of")), "left").drop("_of"))
+    if quarantine_location is not None:
+        aside = quarantine(spark, quarantine_location)
+        known = aside.read().select(F.col(batch).alias("_k"), F.col("reason").alias("_why")).groupBy("_k").agg(F.min("_why").alias("_why"))
+        checked = checked.join(known, F.col(batch).eqNullSafe(F.col("_k")), "left").withColumn("reason", F.coalesce("reason", "_why")).drop("_k", "_why")
+        rejected = _not_there_yet(checked.where("reason is not null").withColumn("missing", ops.missing_fields(spec)), batch, aside.read(), batch)
+        if not rejected.isEmpty():
+            aside.append(rejected)
+    new = _not_there_yet(checked.where("reason is null").drop("reason"), batch, log.read(), spec.batch)
+    numbered = number_rows(ops.conform_records(new, spec, RECORD), ops.append_order(spec), log.greatest_id(), spec.log_id)
+    added = [] if numbered.isEmpty() else log.append(numbered, by=spec.batch, arrange=False)
+    return log.read(parts=added).select(*LOG_SCHEMA.names)
+
+
+def read_log(spark: SparkSession, location: str, spec: DimensionSpec = USERS) -> DataFrame:
+    """The log's rows with the log's own columns."""
+    return landed_log(spark, location, spec).read().select(*LOG_SCHEMA.names)
+
+
+def land_and_load(
+    spark: SparkSession, records: DataFrame, log_location: str, store: SnapshotStore, quarantine_location: str | None = None
+) -> Commit | None:
+    """New person records all the way into the history: append the accepted batches to the log,
+    then run one load per batch that the history lacks.
+
+    Both steps find out for themselves what is left to do, from the log and from the store. So a
+    run that was stopped anywhere is completed by running it again.
+    """
+    append_landing(spark, records, log_location, quarantine_location, spec=store.spec)
+    return loads.run_backfill(landed_log(spark, log_location, store.spec).read(), store)

@@ -2,28 +2,28 @@
 
 * :func:`run_cycle` - one load over every log row visible now.
 * :func:`run_backfill` - one load per log batch in batch order, computed in one pass and
-  published batch by batch, resuming after the last published batch when restarted. Late
-  rows of each load are written as a side output.
+  published batch by batch, resuming after the last published batch when restarted. Log rows
+  that came too late for their load are published with it.
+* :func:`withdraw_batch` - the history as if a batch had never arrived.
 
-A load that opens no version publishes nothing. A load on an empty history is a full load:
-every staged row opens a version and ids start at 1.
+A load that opens no version and finds no late row publishes nothing. A load on an empty history
+is a full load: every staged row opens a version and ids start at 1.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dimledger.operators.merge import max_version_id
-from dimledger.operators.replay import ReplayResult, _distinct_batches, replay
-from dimledger.operators.staging import mark_value
-from dimledger.session import cut_lineage
+from dimledger.operators.replay import ReplayResult, pending_batches, replay
 from dimledger.sources import fs
-from dimledger.sources.snapshots import Commit, SnapshotStore
-from dimledger.spec import USERS, DimensionSpec
+from dimledger.sources.snapshots import Commit, SnapshotStore, late_schema
+from dimledger.spec import DimensionSpec
 
 
 @dataclass
@@ -33,149 +33,137 @@ class LoadOutcome:
     counts: dict
 
 
-def _floor(spec: DimensionSpec) -> _dt.datetime:
-    return _dt.datetime.fromisoformat(spec.floor)
-
-
 def start_store(store: SnapshotStore, history: DataFrame | None) -> Commit | None:
     """Publish ``history`` as the store's first version unless the store already has one."""
     head = store.latest()
-    if head is not None or history is None:
-        return head
-    spec = store.spec
-    history = cut_lineage(history.select(*spec.history_columns))
-    return store.initialise(history, mark_value(history, spec), max_version_id(history, spec), history.count())
-
-
-def _replay_from(store: SnapshotStore, head: Commit | None, log: DataFrame, batches: list) -> ReplayResult:
-    spec = store.spec
-    history = store.read(head)
-    return replay(
-        log,
-        history,
-        spec,
-        batches=batches,
-        start_mark=head.mark if head else _floor(spec),
-        start_id=head.max_id if head else 0,
-        start_rows=head.rows if head else 0,
-    )
-
-
-def _publish(store: SnapshotStore, head: Commit | None, result: ReplayResult, load_id: str, batch) -> LoadOutcome:
-    rows = result.report.collect()
-    counts = {
-        "staged": sum(r["staged_rows"] for r in rows),
-        "new": sum(r["new_rows"] for r in rows),
-        "changed": sum(r["changed_rows"] for r in rows),
-        "unchanged": sum(r["unchanged_rows"] for r in rows),
-    }
-    opened = counts["new"] + counts["changed"]
-    if opened == 0:  # the history stays as it is
-        return LoadOutcome(head, False, counts)
-    changed = cut_lineage(result.changed)
-    commit = store.publish(
-        changed,
-        head,
-        mark=result.marks[-1],
-        max_id=result.start_id + opened,
-        rows=result.start_rows + opened,
-        batch=batch,
-        load_id=load_id,
-        counts=counts,
-    )
-    return LoadOutcome(commit, True, counts)
+    return head if head is not None or history is None else store.initialise(history)
+
+
+def _nothing_yet(spec: DimensionSpec) -> Commit:
+    return Commit(0, [], [], _dt.datetime.fromisoformat(spec.floor), 0, 0, counts={"current_keys": 0})
+
+
+def without_withdrawn(log: DataFrame, withdrawn: list[int], spec: DimensionSpec) -> DataFrame:
+    """``log`` without the rows of withdrawn batches."""
+    if not withdrawn or spec.batch not in log.columns:
+        return log
+    return log.where(~F.coalesce(F.col(spec.batch).isin(withdrawn), F.lit(False)))
+
+
+def _replay_from(store: SnapshotStore, base: Commit, log: DataFrame, batches: list) -> ReplayResult:
+    history = store.read(base if base.version else None)
+    return replay(log, history, store.spec, batches=batches, start_mark=base.mark, start_id=base.max_id, start_rows=base.rows)
+
+
+def _loads(result: ReplayResult, base: Commit, spec: DimensionSpec) -> list[dict]:
+    """What the marker of each load says, for the loads that staged rows."""
+    loads, opened, keys = [], 0, base.counts.get("current_keys")
+    for i, row in enumerate(result.report.collect()):
+        opened += row["new_rows"] + row["changed_rows"]
+        counts = {k: row[f"{k}_rows"] for k in ("staged", "new", "changed", "unchanged")}
+        if keys is not None:
+            keys += result.new_keys[i]
+            counts["current_keys"] = keys
+        if row["staged_rows"]:
+            loads.append({
+                "load": i + 1, "mark": row["mark"], "max_id": result.start_id + opened, "rows": result.start_rows + opened,
+                "batch": row[spec.batch], "load_id": f"batch-{row[spec.batch]}", "counts": counts,
+            })
+    return loads
+
+
+def _write_late(store: SnapshotStore, result: ReplayResult, head: Commit, pending: list) -> str | None:
+    """Write the late rows that have arrived since the last load; their folder, or None."""
+    spec, late = store.spec, result.late_rows
+    if head.seen_id is not None:
+        arrived = F.col(spec.log_id) > head.seen_id
+        if pending and pending != [None]:
+            arrived = arrived | F.coalesce(F.col(spec.batch) >= F.lit(pending[0]), F.lit(False))
+        late = late.where(arrived)
+    path = f"{store.location}/data/late-{uuid.uuid4().hex}"
+    late.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in late_schema(spec)]).write.parquet(path)
+    if store.spark.read.schema(T.StructType([T.StructField(spec.log_id, T.LongType())])).parquet(path).isEmpty():
+        fs.delete_own(store.spark, path)
+        return None
+    return path
+
+
+def _run(log: DataFrame, store: SnapshotStore, batches: list, pending: list, load_id: str | None, keep_late: bool) -> LoadOutcome:
+    spec, head = store.spec, store.latest() or _nothing_yet(store.spec)
+    result = _replay_from(store, head, log, batches)
+    loads = _loads(result, head, spec)
+    if loads and load_id is not None:
+        loads[-1]["load_id"] = load_id
+    counts = {k: sum(x["counts"][k] for x in loads) for k in ("staged", "new", "changed", "unchanged")}
+    shared = {}
+    if keep_late:
+        seen = log if head.seen_id is None else log.where(F.col(spec.log_id) > head.seen_id)
+        greatest = seen.agg(F.max(spec.log_id)).first()[0]
+        shared = {"late": _write_late(store, result, head, pending), "seen_id": head.seen_id if greatest is None else greatest}
+    if counts["new"] + counts["changed"]:
+        return LoadOutcome(store.publish_loads(result.changed, head, loads, **shared), True, counts)
+    if shared.get("late"):  # the history stays as it is
+        return LoadOutcome(store.note(head, **shared), False, counts)
+    return LoadOutcome(head if head.version else None, False, counts)
 
 
 def run_cycle(log: DataFrame, store: SnapshotStore, load_id: str | None = None) -> LoadOutcome:
-    """One load of every visible log row into the published history."""
-    spec = store.spec
-    head = store.latest()
-    batches = _distinct_batches(log, spec)
-    through = batches[-1:] if batches and batches != [None] else [None]
-    if through == [None] and spec.batch in log.columns:
-        return LoadOutcome(head, False, {"staged": 0, "new": 0, "changed": 0, "unchanged": 0})
-    result = _replay_from(store, head, log, through)
-    return _publish(store, head, result, load_id or f"cycle-after-{head.version if head else 0}", through[-1])
+    """One load of every visible log row into the published history. A load whose ``load_id`` is
+    already published is not run again."""
+    spec, head = store.spec, store.latest()
+    if head is not None and load_id is not None and head.load_id == load_id:
+        return LoadOutcome(head, False, {})
+    log = without_withdrawn(log, head.withdrawn if head else [], spec)
+    last = log.agg(F.max(spec.batch)).first()[0] if spec.batch in log.columns else None
+    return _run(log, store, [last], [], load_id or f"cycle-after-{head.version if head else 0}", False)
 
 
-def run_backfill(log: DataFrame, store: SnapshotStore, late_location: str | None = None) -> Commit | None:
+def run_backfill(log: DataFrame, store: SnapshotStore, keep_late: bool = False) -> Commit | None:
     """One load per log batch, ascending, each seeing its own and all earlier batches.
 
     All pending loads are computed in one pass and written once; then one marker per load
     that staged rows is published, in order, each an atomic step. A restart continues after
-    the last published batch. Late rows (no sequence value, or not after the mark their load
-    starts from) go to ``late_location``, one folder per batch.
+    the last published batch. When there is no new batch, rows may still have come for earlier
+    ones: those after the mark load now. Rows without a batch take part in the first load.
+
+    With ``keep_late``, rows that can never load (no sequence value, or not after the mark their
+    load starts from) are published with the loads, each once, whenever they arrive.
     """
-    spec = store.spec
-    head = store.latest()
+    spec, head = store.spec, store.latest()
     done = head.batch if head is not None else None
-    pending = [b for b in _distinct_batches(log, spec) if done is None or b > done]
-    if not pending:
-        # Rows may have come for batches already loaded; those after the mark load now.
-        return run_cycle(log, store).commit
-    result = _replay_from(store, head, log, pending)
-    report = result.report.collect()
-    if late_location is not None:
-        own = result.late_rows.where(F.coalesce(F.col(spec.batch), F.lit(pending[0])) >= F.lit(pending[0]))
-        _write_late(store.spark, own, late_location, spec)
-    loads = []
-    opened = 0
-    for i, row in enumerate(report):
-        opened += row["new_rows"] + row["changed_rows"]
-        if row["staged_rows"] == 0:
-            continue
-        loads.append(
-            {
-                "load": i + 1,
-                "mark": row["mark"],
-                "max_id": result.start_id + opened,
-                "rows": result.start_rows + opened,
-                "batch": row[spec.batch],
-                "counts": {
-                    "staged": row["staged_rows"],
-                    "new": row["new_rows"],
-                    "changed": row["changed_rows"],
-                    "unchanged": row["unchanged_rows"],
-                },
-            }
-        )
-    if opened == 0:
+    log = without_withdrawn(log, head.withdrawn if head else [], spec)
+    pending = pending_batches(log, spec, done)
+    if not pending and done is None:
         return head
-    return store.publish_loads(cut_lineage(result.changed), head, loads)
-
-
-def _write_late(spark: SparkSession, late: DataFrame, location: str, spec: DimensionSpec) -> None:
-    """Write late rows into ``<location>/<batch column>=<k>`` folders, each moved into place
-    in one step and never replaced, so a resumed run adds no second copy."""
-    import uuid
-
-    root = location.rstrip("/")
-    tmp = f"{root}/.pending-{uuid.uuid4().hex}"
-    late.write.partitionBy(spec.batch).parquet(tmp)
-    for name in fs.list_names(spark, tmp):
-        if name.startswith(f"{spec.batch}="):
-            fs.rename_new(spark, f"{tmp}/{name}", f"{root}/{name}")
-    fs.delete_own(spark, tmp)
-
-
-def read_late(spark: SparkSession, location: str, spec: DimensionSpec = USERS) -> DataFrame:
-    """Late rows written by :func:`run_backfill`."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [
-            T.StructField(spec.log_id, T.LongType()),
-            T.StructField(spec.key, T.StringType()),
-            T.StructField(spec.sequence, T.TimestampNTZType()),
-            T.StructField("mark", T.TimestampNTZType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField(spec.batch, spec.batch_type),
-        ]
-    )
-    if not any(n.startswith(f"{spec.batch}=") for n in fs.list_names(spark, location)):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", location).parquet(f"{location.rstrip('/')}/{spec.batch}=*")
-    return df.select(spec.log_id, spec.key, spec.sequence, spec.batch, "mark", "reason")
+    return _run(log, store, pending or [done], pending, None if pending else f"cycle-after-{head.version}", keep_late).commit
+
+
+def withdraw_batch(log: DataFrame, store: SnapshotStore, batch: int) -> Commit | None:
+    """Take ``batch`` back out of the published history, as if it had never arrived.
+
+    The history before its load is taken up again and all later loads are worked out anew from
+    ``log``, since the batch also moved the mark. The result, ids included, replaces the history
+    in one step, and no later load takes rows of the batch. Withdrawing it again changes nothing.
+    """
+    spec, head = store.spec, store.latest()
+    if head is None or batch in head.withdrawn:
+        return head
+    withdrawn = sorted([*head.withdrawn, batch])
+    if head.batch is None or head.batch < batch:
+        return store.note(head, withdrawn=withdrawn)
+    # The latest version that no withdrawn batch has touched.
+    base = [c for c in store.commits() if all(c.batch is None or c.batch < b or (b in c.withdrawn and b != batch) for b in withdrawn)]
+    base = base[-1] if base else _nothing_yet(spec)
+    kept = without_withdrawn(log, withdrawn, spec)
+    again = [b for b in pending_batches(kept, spec, base.batch) if b is None or b <= head.batch] or [head.batch]
+    result = _replay_from(store, base, kept, again)
+    loads = _loads(result, base, spec)
+    opened = sum(x["counts"]["new"] + x["counts"]["changed"] for x in loads)
+    load = {
+        "load": len(again), "mark": result.marks[-1], "max_id": base.max_id + opened, "rows": base.rows + opened, "batch": head.batch,
+        "load_id": f"without-{batch}", "counts": {"current_keys": loads[-1]["counts"].get("current_keys") if loads else base.counts.get("current_keys")},
+    }
+    return store.replace_loads(result.changed, head, base, load, withdrawn=withdrawn, seen_id=head.seen_id)
 
 
 def full_load_into(log: DataFrame, store: SnapshotStore) -> LoadOutcome:

@@ -15,7 +15,7 @@ from dimledger.operators import ingest as ingest_ops
 from dimledger.operators import merge, profiling, staging, synth
 from dimledger.operators.replay import replay
 from dimledger.plans import loads
-from dimledger.session import scratch_location
+from dimledger.session import cut_lineage, scratch_location
 from dimledger.sources.snapshots import SnapshotStore
 from dimledger.sources.tables import TableFolder
 from dimledger.sources.tables import ensure_tables as _ensure_tables
@@ -43,20 +43,19 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_latest(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return staging.stage_latest(t.log(), staging.mark_value(t.history()))
+    """The staged delta, written once so that every later step of a load sees the same rows."""
+    return _staged(_tables(spark, folder))[1]
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    history = t.history()
-    return staging.load_counts(staging.stage_latest(t.log(), staging.high_water_mark(history)), history)
+    history, staged = _staged(t)
+    return staging.load_counts(staged, history)
 
 
 def _staged(t: TableFolder):
     history = t.history()
-    staged = staging.stage_latest(t.log(), staging.mark_value(history))
-    return history, staged
+    return history, cut_lineage(staging.stage_latest(t.log(), staging.mark_value(history)))
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,10 +149,9 @@ def scd2_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Late rows, written as the side output of a per-batch backfill and read back."""
     t = _tables(spark, folder)
     store = _store(spark, "late")
-    late = scratch_location(spark, "late-rows")
     loads.start_store(store, t.history())
-    loads.run_backfill(t.log(), store, late_location=late)
-    return loads.read_late(spark, late)
+    loads.run_backfill(t.log(), store, keep_late=True)
+    return store.late_rows()
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:

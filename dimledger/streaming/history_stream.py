@@ -4,18 +4,18 @@ The log lands as files, or as folders of files, each moved into the landing fold
 folder named ``arrival=<n>`` is one arrival; other rows arrive under their load batch. Every
 micro-batch (``foreachBatch``):
 
-1. keeps the rows it received in the *received log*, in one folder named for the micro-batch
-   and moved into place in one step, so that a micro-batch delivered twice adds nothing;
+1. keeps the rows it received in the *received log*, as one part numbered like the micro-batch,
+   so that a micro-batch delivered twice adds nothing;
 2. runs one load per arrival, in ascending order, each published atomically; rows that never
-   load are written as a side output. A load sees every row received so far, whatever its load
+   load are published beside the history. A load sees every row received so far, whatever its load
    batch, so rows of batches already loaded take part when they come after the mark;
 3. optionally replaces a current-only table with the new current rows, atomically.
 
 Progress lives in three places that agree after any stop: the stream checkpoint (files
 seen), the received log (micro-batches kept) and the store's markers (arrivals published). On
 a restart the stream resumes from its checkpoint and step 2 continues after the last
-published arrival. Each micro-batch reads the received log; only rows after the published
-mark go further than its scan.
+published arrival. The received log is laid out by day, and a load opens only the days from the
+published mark on.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dimledger.plans import ingest as log_folders
 from dimledger.plans import loads
+from dimledger.sources.daily_log import DailyLog
 from dimledger.sources.snapshots import SnapshotStore
 from dimledger.spec import LOG_SCHEMA, USERS, DimensionSpec
 
@@ -39,7 +39,6 @@ class HistoryStreamPaths:
     store: str  # the published history
     checkpoint: str  # the stream's own progress
     received: str  # batches received so far
-    late: str | None = None  # side output of rows that never load
     current: str | None = None  # a current-only table next to the history
 
 
@@ -51,18 +50,19 @@ def by_arrival(spec: DimensionSpec = USERS) -> DimensionSpec:
     return replace(spec, batch=ARRIVAL, batch_type=T.LongType())
 
 
-def _received(spark: SparkSession, paths: HistoryStreamPaths) -> DataFrame:
+def received_log(spark: SparkSession, paths: HistoryStreamPaths, spec: DimensionSpec = USERS) -> DailyLog:
     schema = T.StructType([*LOG_SCHEMA.fields, T.StructField(ARRIVAL, T.LongType())])
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(paths.received)
+    return DailyLog(spark, paths.received, by_arrival(spec), schema)
 
 
 def apply_micro_batch(spark: SparkSession, paths: HistoryStreamPaths, batch: DataFrame, batch_id: int, spec: DimensionSpec = USERS) -> None:
     """Keep and load one micro-batch of log rows with the column ``landed_in``, their file."""
     named = F.nullif(F.regexp_extract("landed_in", rf"{ARRIVAL}=(\d+)", 1), F.lit("")).cast("long")
     number = F.lit(batch_id << 32) + F.coalesce(named, F.col(spec.batch), F.lit(0))
-    log_folders.add_folder(spark, paths.received, batch.withColumn(ARRIVAL, number).drop("landed_in"), f"received={batch_id}")
+    received = received_log(spark, paths, spec)
+    received.append(batch.withColumn(ARRIVAL, number), number=batch_id)
     store = SnapshotStore(spark, paths.store, by_arrival(spec))
-    head = loads.run_backfill(_received(spark, paths), store, late_location=paths.late)
+    head = loads.run_backfill(received.read(), store, keep_late=True)
     if paths.current is not None and head is not None:
         current = SnapshotStore(spark, paths.current, spec)
         latest = current.latest()
@@ -99,6 +99,11 @@ def read_history(spark: SparkSession, paths: HistoryStreamPaths, spec: Dimension
     return SnapshotStore(spark, paths.store, spec).read()
 
 
+def read_late(spark: SparkSession, paths: HistoryStreamPaths, spec: DimensionSpec = USERS) -> DataFrame:
+    """Rows that came too late for their load, with the arrival they came in."""
+    return SnapshotStore(spark, paths.store, by_arrival(spec)).late_rows()
+
+
 def read_current(spark: SparkSession, paths: HistoryStreamPaths, spec: DimensionSpec = USERS) -> DataFrame:
     if paths.current is None:
         return SnapshotStore(spark, paths.store, spec).read_current()

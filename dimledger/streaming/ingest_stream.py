@@ -1,9 +1,8 @@
 """Ingest landing person records as a stream, batch by batch, surviving restarts.
 
-Each landing batch arrives whole (one file moved into the landing folder). Every
-micro-batch appends its accepted batches to the change log through the same all-or-nothing
-batch folders as the batch job; batches already in the log are skipped, so a restart or a
-redelivered micro-batch appends no row twice. Rejected batches go to quarantine.
+Files of landing batches are moved into the landing folder whole. Every micro-batch appends its
+accepted batches to the change log as the batch job does; records already in the log are skipped,
+so a restart or a redelivered micro-batch appends no row twice. Rejected batches go to quarantine.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ def start_ingest_stream(
     spark: SparkSession, paths: IngestStreamPaths, trigger_seconds: float | None = None, spec: DimensionSpec = USERS
 ) -> StreamingQuery:
     """Start ingesting; ``availableNow`` when no trigger interval is given."""
-    ingest.ensure_log(spark, paths.log)
+    ingest.landed_log(spark, paths.log, spec).create()
     source = spark.readStream.schema(PERSON_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(paths.landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

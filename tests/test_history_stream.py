@@ -2,9 +2,8 @@
 
 import datetime as dt
 
-from dimledger.plans import loads
 from dimledger.spec import LOG_SCHEMA
-from dimledger.streaming.history_stream import HistoryStreamPaths, apply_micro_batch, by_arrival, read_history, start_history_stream
+from dimledger.streaming.history_stream import HistoryStreamPaths, apply_micro_batch, read_history, read_late, start_history_stream
 
 
 def rows(spark, *items):
@@ -14,7 +13,7 @@ def rows(spark, *items):
 
 
 def paths(tmp_path):
-    return HistoryStreamPaths(*(str(tmp_path / n) for n in ("landing", "store", "checkpoint", "received", "late")))
+    return HistoryStreamPaths(*(str(tmp_path / n) for n in ("landing", "store", "checkpoint", "received")))
 
 
 def run(spark, where):
@@ -30,7 +29,7 @@ def test_parts_and_earlier_batches_load_and_late_rows_are_kept(spark, tmp_path):
     more = rows(spark, (3, "c", "Cid", 3, 6), (4, "a", "Anna", 4, 5), (5, "d", "Dot", 5, None), (6, "e", "Eve", 1, 6))
     more.repartition(3).write.parquet(f"{where.landing}/arrival=2")
     assert run(spark, where) == [("a", "Ann", False), ("a", "Anna", True), ("b", "Bob", True), ("c", "Cid", True), ("d", "Dot", True)]
-    late = loads.read_late(spark, where.late, by_arrival()).collect()
+    late = read_late(spark, where).collect()
     assert [(r["id"], r["reason"]) for r in late] == [(6, "not_after_mark")]
 
 

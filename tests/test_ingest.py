@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dimledger.plans import ingest
 from dimledger.session import scratch_location
 from dimledger.sources.tables import ensure_tables
@@ -27,8 +29,7 @@ def test_append_accepts_whole_batches_once(spark):
     log = scratch_location(spark, "test-log")
     quarantine = scratch_location(spark, "test-quarantine")
     seed = spark.createDataFrame([(5, "k", "A", "B", None, "e", T0, T0, T0, 1)], LOG_SCHEMA)
-    ingest.ensure_log(spark, log)
-    ingest.add_log_folder(spark, log, seed, "seed")
+    ingest.landed_log(spark, log).append(seed.withColumn(ingest.RECORD, F.lit(None).cast("string")))
 
     added = ingest.append_landing(spark, landing(spark), log, quarantine).collect()
     assert sorted(r["id"] for r in added) == [6, 7]
@@ -40,8 +41,21 @@ def test_append_accepts_whole_batches_once(spark):
     again = ingest.append_landing(spark, landing(spark), log, quarantine)
     assert again.count() == 0
     assert ingest.read_log(spark, log).count() == 3
-    rejected = ingest.read_quarantine(spark, quarantine).collect()
-    assert [(r["batch_no"], r["missing"]) for r in rejected] == [(62, "email")]
+    rejected = ingest.quarantine(spark, quarantine).read().orderBy("first_name").collect()
+    assert [(r["batch_no"], r["first_name"], r["missing"], r["reason"]) for r in rejected] == [(62, "Cy", "email", "email missing in 1 rows"), (62, "Di", "", "email missing in 1 rows")]
+
+
+def test_every_part_of_a_split_batch_arrives_once(spark):
+    log, aside = scratch_location(spark, "test-log-parts"), scratch_location(spark, "test-parts-aside")
+    rows = landing(spark)
+    first, second = rows.where("first_name = 'Ada'"), rows.where("first_name <> 'Ada'")
+    for part in (first, second, first, rows):
+        ingest.append_landing(spark, part, log, aside)
+    assert sorted((r["id"], r["first_name"]) for r in ingest.read_log(spark, log).collect()) == [(1, "Ada"), (2, " Bo")]
+    # What comes later for a rejected batch is kept aside too.
+    late = rows.where("first_name = 'Di'").withColumn("last_name", F.lit("Late"))
+    assert ingest.append_landing(spark, late, log, aside).count() == 0
+    assert sorted(r["last_name"] for r in ingest.quarantine(spark, aside).read().collect()) == ["Fox", "Late", "Poe"]
 
 
 def test_append_without_dedupe_keeps_repeats(spark):

@@ -1,7 +1,9 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 from folders import data_dir
+from dimledger.operators import staging
 from dimledger.plans import runs
+from dimledger.sources.tables import TableFolder
 
 
 def plan_text(df) -> str:
@@ -9,7 +11,8 @@ def plan_text(df) -> str:
 
 
 def test_staging_trims_hot_keys_before_the_shuffle_and_pushes_the_mark(spark):
-    text = plan_text(runs.stage_latest(spark, str(data_dir() / "sf0.01")))
+    tables = TableFolder(spark, str(data_dir() / "sf0.01"))
+    text = plan_text(staging.stage_latest(tables.log(), staging.mark_value(tables.history())))
     assert "WindowGroupLimit" in text and "Partial" in text
     assert "GreaterThan(ts_db" in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
