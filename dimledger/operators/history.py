@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.expressions import differs, ntz
 from dimledger.functions.ids import number_rows
 from dimledger.functions.windows import previous_row
-from dimledger.operators.staging import high_water_mark, stage_latest
+from dimledger.operators.staging import high_water_mark, latest_per_key, stage_latest
 from dimledger.spec import USERS, DimensionSpec
 
 # The instant an as-of read uses when none is given.
@@ -23,6 +23,12 @@ def current_snapshot(history: DataFrame, spec: DimensionSpec = USERS) -> DataFra
     return history.where(F.col(spec.current) == F.lit(True))
 
 
+def closed_keys(history: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
+    """Keys that have versions but no current one."""
+    is_current = F.coalesce(F.col(spec.current) == F.lit(True), F.lit(False))
+    return history.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.max(is_current).alias("_open")).where(~F.col("_open")).select(spec.key)
+
+
 def as_of_snapshot(history: DataFrame, at: str | _dt.datetime = DEFAULT_AS_OF, spec: DimensionSpec = USERS) -> DataFrame:
     """The versions valid at ``at``: ``actual_from <= at < actual_to`` (open end = forever)."""
     t = ntz(at)
@@ -310,3 +316,28 @@ def pending_changes(log: DataFrame, history: DataFrame, spec: DimensionSpec = US
         F.max_by(flags, F.col(f"c.{spec.version_id}")).alias("_f"),
     )
     return agg.select(spec.key, "version_id", *[F.col(f"_f.{x}_changed").alias(f"{x}_changed") for x in spec.tracked])
+
+
+def daily_change_volume(opened: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
+    """Per day, the versions that a replay's loads ``opened``, by kind: first versions of new keys,
+    later versions of known keys, and versions without a key. Silent days in between count zero."""
+    no_key, new = F.col(spec.key).isNull(), F.col("_kind") == "new"
+    per_day = opened.groupBy(F.to_date(spec.sequence).alias("on_date")).agg(
+        F.count_if(~no_key & new).alias("new_keys"), F.count_if(~no_key & ~new).alias("changed_keys"), F.count_if(no_key).alias("null_keys")
+    )
+    span = per_day.agg(F.min("on_date").alias("a"), F.max("on_date").alias("z")).where("a is not null")
+    days = span.select(F.explode(F.sequence("a", "z")).alias("on_date"))
+    return days.join(per_day, "on_date", "left").na.fill(0)
+
+
+def reconcile_history_with_log(log: DataFrame, history: DataFrame, spec: DimensionSpec = USERS) -> DataFrame:
+    """Keys whose newest log row the history doesn't show: it came late, lost a tie, or the key had
+    been closed. Gives that row's id and the key's newest version, if there is one."""
+    newest = latest_per_key(log.where(F.col(spec.key).isNotNull()), spec).select(spec.key, spec.sequence, spec.log_id, *spec.tracked).alias("l")
+    order = Window.partitionBy(spec.key).orderBy(F.col(spec.sequence).desc_nulls_last(), F.col(spec.version_id).desc())
+    versions = history.where(F.col(spec.key).isNotNull()).withColumn("_n", F.row_number().over(order)).where("_n = 1").alias("v")
+    older = F.col(f"l.{spec.sequence}") < F.col(f"v.{spec.sequence}")
+    shown = F.col("v._n").isNotNull() & (F.coalesce(older, F.lit(False)) | ~differs(spec.tracked, "l", "v"))
+    return newest.join(versions, F.col(f"l.{spec.key}") == F.col(f"v.{spec.key}"), "left").where(~shown).select(
+        F.col(f"l.{spec.key}").alias(spec.key), F.col(f"l.{spec.log_id}").alias("log_id"), F.col(f"v.{spec.version_id}").alias("version_id"), F.col(f"v.{spec.current}").alias(spec.current)
+    )

@@ -174,3 +174,14 @@ def new_keys_per_batch(log: DataFrame, history: DataFrame, spec: DimensionSpec =
     counts = unseen.groupBy("_first").agg(F.count(F.lit(1)).alias("new_keys")).withColumnRenamed("_first", spec.batch)
     batches = log.select(spec.batch).distinct()
     return batches.join(counts, spec.batch, "left").select(spec.batch, F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"))
+
+
+def key_churn_report(log: DataFrame, more_than: int = 3, spec: DimensionSpec = USERS) -> DataFrame:
+    """Keys and days with more than ``more_than`` changes of tracked values, to spot automated
+    accounts. A row is a change when it differs from its key's row before it, by time, then id."""
+    compared = _with_previous(log, spec, [spec.log_id, *spec.tracked])
+    change = F.lit(False)
+    for c in spec.tracked:
+        change = change | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    changed = compared.where(F.col(f"prev_{spec.log_id}").isNotNull() & change)
+    return changed.groupBy(spec.key, F.to_date(spec.sequence).alias("on_date")).agg(F.count(F.lit(1)).alias("changes")).where(F.col("changes") > more_than)

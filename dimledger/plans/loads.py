@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimledger.operators.event_time import history_in_event_time
 from dimledger.operators.replay import ReplayResult, pending_batches, replay
+from dimledger.session import cut_lineage
 from dimledger.sources import fs
+from dimledger.sources.daily_log import DailyLog
 from dimledger.sources.snapshots import Commit, SnapshotStore, late_schema
 from dimledger.spec import DimensionSpec
 
@@ -171,3 +174,31 @@ def full_load_into(log: DataFrame, store: SnapshotStore) -> LoadOutcome:
     if store.latest() is not None:
         raise RuntimeError("full load needs an empty history")
     return run_cycle(log, store, load_id="full-load")
+
+
+def load_series(store: SnapshotStore) -> DataFrame:
+    """Per published load that opened a version: its batch, mark and number of current keys, as
+    the markers recorded them. No row of the history is read."""
+    spec = store.spec
+    schema = T.StructType([T.StructField(spec.batch, spec.batch_type), T.StructField("mark", T.TimestampNTZType()), T.StructField("current_keys", T.LongType())])
+    loads = [c for c in store.commits() if c.counts.get("new", 0) + c.counts.get("changed", 0)]
+    return store.spark.createDataFrame([(c.batch, c.mark, c.counts.get("current_keys")) for c in loads], schema)
+
+
+def erase_keys(log: DailyLog, store: SnapshotStore, keys: DataFrame) -> DataFrame:
+    """Erase all rows of ``keys`` from the log and from every published version of the history.
+    Returns table_name, id and key of each erased row; a second run finds none."""
+    spec = store.spec
+    columns = [F.col("id"), F.col(spec.key)]
+    keys = cut_lineage(keys)
+    # The log goes first, so that no load in between can bring a user back.
+    in_log = log.erase(keys).select(F.lit("user_changes").alias("table_name"), F.col(spec.log_id).alias("id"), spec.key)
+    in_history = store.erase(keys).select(F.lit("user_history").alias("table_name"), F.col(spec.version_id).alias("id"), spec.key)
+    return in_log.unionByName(in_history).select("table_name", *columns)
+
+
+def rebuild_in_event_time(log: DataFrame, store: SnapshotStore) -> Commit:
+    """Publish the history in which every change stands at its own time, in one step."""
+    head = store.latest()
+    log = without_withdrawn(log, head.withdrawn if head else [], store.spec)
+    return store.publish_whole(history_in_event_time(log, store.read(head), store.spec), head, load_id="event-time")

@@ -14,8 +14,9 @@ from dimledger.operators import history as hist
 from dimledger.operators import ingest as ingest_ops
 from dimledger.operators import merge, profiling, staging, synth
 from dimledger.operators.replay import replay
-from dimledger.plans import loads
+from dimledger.plans import feed, ingest, loads
 from dimledger.session import cut_lineage, scratch_location
+from dimledger.sources.daily_log import DailyLog
 from dimledger.sources.snapshots import SnapshotStore
 from dimledger.sources.tables import TableFolder
 from dimledger.sources.tables import ensure_tables as _ensure_tables
@@ -154,6 +155,83 @@ def scd2_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return store.late_rows()
 
 
+def log_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the log out by day, one part per batch in ascending order, and read it back."""
+    log = DailyLog(spark, scratch_location(spark, "log"))
+    log.append(_tables(spark, folder).log(), by=USERS.batch)
+    return log.read()
+
+
+def landing_to_history(spark: SparkSession, folder: str) -> DataFrame:
+    """New person records appended to the log, then one load per batch of the longer log."""
+    t = _tables(spark, folder)
+    store, place, aside = _store(spark, "landed"), scratch_location(spark, "landed-log"), scratch_location(spark, "landed-aside")
+    ingest.landed_log(spark, place).append(t.log(), by=USERS.batch)
+    loads.start_store(store, t.history())
+    ingest.land_and_load(spark, t.person_records(), place, store, aside)
+    return store.read()
+
+
+def _loaded(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, SnapshotStore]:
+    """The log, and a store in which one load per batch has run from the given history."""
+    t, store = _tables(spark, folder), _store(spark, name)
+    loads.start_store(store, t.history())
+    loads.run_backfill(t.log(), store)
+    return t.log(), store
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch: int = 30) -> DataFrame:
+    """Load every batch, then take one back out."""
+    log, store = _loaded(spark, folder, "withdraw")
+    loads.withdraw_batch(log, store, batch)
+    return store.read()
+
+
+def history_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each load opened and closed, delivered from the published loads."""
+    _, store = _loaded(spark, folder, "feed")
+    place = scratch_location(spark, "delivered")
+    feed.deliver(store, place)
+    return feed.read_feed(store, place)
+
+
+def as_of_snapshot_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Current keys after each load, from the markers of the published loads."""
+    return loads.load_series(_loaded(spark, folder, "series")[1])
+
+
+def history_in_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The given history and the whole log on one time line, published and read back."""
+    t, store = _tables(spark, folder), _store(spark, "event-time")
+    loads.start_store(store, t.history())
+    loads.rebuild_in_event_time(t.log(), store)
+    return store.read()
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the users whose versions are all closed from the log and the history."""
+    t, store = _tables(spark, folder), _store(spark, "erase")
+    log = DailyLog(spark, scratch_location(spark, "erase-log"))
+    log.append(t.log())
+    loads.start_store(store, t.history())
+    return loads.erase_keys(log, store, hist.closed_keys(store.read()))
+
+
+def daily_change_volume(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return hist.daily_change_volume(replay(t.log(), t.history()).opened)
+
+
+def reconcile_history_with_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the log with the history that all loads leave."""
+    t = _tables(spark, folder)
+    return hist.reconcile_history_with_log(t.log(), replay(t.log(), t.history()).history)
+
+
+def key_churn_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.key_churn_report(_tables(spark, folder).log())
+
+
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return _ensure_tables(spark, t.location("user_changes"), t.location("user_history"))

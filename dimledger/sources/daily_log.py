@@ -19,6 +19,7 @@ import datetime as _dt
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,19 +64,21 @@ class DailyLog:
     def read(self, after: _dt.datetime | None = None, parts: list[int] | None = None) -> DataFrame:
         """The log's rows with their day (NULL without a sequence value). ``after`` keeps the rows
         with a later sequence value, ``parts`` those of some parts."""
-        held = self.parts()
-        paths = [p for n, p in held.items() if p and (parts is None or n in parts)]
-        schema = T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])
+        rows = self._rows(parts).drop("part")
+        return rows if after is None else since(rows, after, self.spec)
+
+    def _rows(self, parts: list[int] | None) -> DataFrame:
+        """Rows with their day and the number of their part."""
+        schema = T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType()), T.StructField("part", T.IntegerType())])
+        paths = [p for n, p in self.parts().items() if p and (parts is None or n in parts)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         frames = []
         # Replaced parts lie in folders of their own, and days are found below one base each.
         for base in sorted({p.rsplit("/", 1)[0] for p in paths}):
-            frames.append(self.spark.read.schema(schema).option("basePath", base).parquet(*[p for p in paths if p.rsplit("/", 1)[0] == base]).select(*schema.names))
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        return rows if after is None else since(rows, after, self.spec)
+            there = [p for p in paths if p.rsplit("/", 1)[0] == base]
+            frames.append(self.spark.read.schema(schema).option("basePath", base).parquet(*there).select(*schema.names))
+        return reduce(DataFrame.unionByName, frames)
 
     def greatest_id(self) -> int:
         """The greatest log id, which the last part with rows holds."""
@@ -86,7 +89,8 @@ class DailyLog:
         return 0
 
     def append(self, rows: DataFrame, by: str | None = None, number: int | None = None, arrange: bool = True) -> list[int]:
-        """Add ``rows`` in one write; returns the numbers of the new parts.
+        """Add ``rows`` in one write, with NULL in columns that they lack; returns the numbers of
+        the new parts.
 
         With ``by``, a column of whole numbers, every value becomes a part, and these appear in
         ascending order. With ``number``, the rows are that part, and nothing happens if it is
@@ -98,7 +102,8 @@ class DailyLog:
         if number is not None and number in held:
             return []
         day = F.to_date(self.spec.sequence)
-        rows = rows.select(*self.schema.names, day.alias(DAY), (F.lit(0) if by is None else F.coalesce(F.col(by), F.lit(-1))).cast("long").alias("_by"))
+        given = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        rows = rows.select(*given, day.alias(DAY), (F.lit(0) if by is None else F.coalesce(F.col(by), F.lit(-1))).cast("long").alias("_by"))
         if arrange:
             rows = rows.repartitionByRange("_by", DAY, self.spec.log_id)
         aside = f"{self.root}/.pending-{uuid.uuid4().hex}"
@@ -118,24 +123,20 @@ class DailyLog:
         their ids and keys. Parts without such rows stay as they are; the others are written anew
         and replace the old ones in one step. The old folders are no longer read; removing them is
         left to whoever keeps the storage."""
-        spec, held = self.spec, self.parts()
+        spec = self.spec
         keys = keys.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
-        numbered = F.regexp_extract(F.col("_metadata.file_path"), r"part=(\d+)", 1).cast("int")
-        rows = self.read()
-        touched = [r[0] for r in rows.withColumn("_part", numbered).join(keys, spec.key, "left_semi").select("_part").distinct().collect()] if held else []
+        touched = [r[0] for r in self._rows(None).join(keys, spec.key, "left_semi").select("part").distinct().collect()]
         if not touched:
-            return rows.select(spec.log_id, spec.key).limit(0)
-        aside = f"{self.root}/{_REPLACED}/{uuid.uuid4().hex}"
-        kept = self.read(parts=touched).withColumn("part", numbered).join(keys, spec.key, "left_anti")
-        kept.write.partitionBy("part", DAY).parquet(aside)
+            return self.read(parts=[]).select(spec.log_id, spec.key)
+        aside, rows = f"{self.root}/{_REPLACED}/{uuid.uuid4().hex}", self._rows(touched)
+        rows.join(keys, spec.key, "left_anti").write.partitionBy("part", DAY).parquet(aside)
         written = {int(n[len(_PART) :]): f"{aside}/{n}" for n in fs.list_names(self.spark, aside) if n.startswith(_PART)}
         new = {n: written.get(n, "") for n in touched}
-        erased = self.read(parts=touched).join(keys, spec.key, "left_semi").select(spec.log_id, spec.key)
         turn = len([n for n in fs.list_names(self.spark, f"{self.root}/{_REPLACED}") if n.endswith(".json")])
         fs.write_text(self.spark, f"{aside}.pending", json.dumps(new))
         if not fs.rename_new(self.spark, f"{aside}.pending", f"{self.root}/{_REPLACED}/{turn:08d}.json"):
             raise RuntimeError("another erasure of the same log came first")
-        return erased
+        return rows.join(keys, spec.key, "left_semi").select(spec.log_id, spec.key)
 
 
 def since(rows: DataFrame, mark: _dt.datetime, spec: DimensionSpec = USERS) -> DataFrame:

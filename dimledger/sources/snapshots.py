@@ -260,13 +260,19 @@ class SnapshotStore:
         return self._commit(Commit(version, closed, current, mark, max_id, load_id=load_id, **{"rows": 0, **fields}))
 
     def initialise(self, history: DataFrame) -> Commit:
-        """Publish a starting history (for example one kept elsewhere) as version 1. It is written
-        once; its mark, greatest id and counts come from what was written."""
-        head = self.latest()
-        if head is not None:
-            return head
-        closed, current = self._write(history, f"{1:08d}")
-        return self._commit(Commit(1, closed, current, load_id="initial", **self.summary(self._read_parts(closed + current))))
+        """Publish a starting history (for example one kept elsewhere) as version 1."""
+        return self.latest() or self.publish_whole(history, None, load_id="initial")
+
+    def publish_whole(self, history: DataFrame, base: Commit | None, load_id: str) -> Commit:
+        """Publish ``history`` in place of ``base``. It is written once; its mark, greatest id and
+        counts come from what was written. Later loads continue after the base's batch."""
+        self._check_base(base)
+        version = base.version + 1 if base else 1
+        closed, current = self._write(history, f"{version:08d}")
+        fields = self.summary(self._read_parts(closed + current))
+        if base is not None:
+            fields |= {"batch": base.batch, "seen_id": base.seen_id, "withdrawn": base.withdrawn, "rebuilt": True, "max_id": max(fields["max_id"], base.max_id)}
+        return self._commit(Commit(version, closed, current, load_id=load_id, **fields))
 
     def summary(self, history: DataFrame) -> dict:
         """A marker's fields that describe a history as a whole, in one pass over it."""

@@ -29,7 +29,7 @@ def test_append_accepts_whole_batches_once(spark):
     log = scratch_location(spark, "test-log")
     quarantine = scratch_location(spark, "test-quarantine")
     seed = spark.createDataFrame([(5, "k", "A", "B", None, "e", T0, T0, T0, 1)], LOG_SCHEMA)
-    ingest.landed_log(spark, log).append(seed.withColumn(ingest.RECORD, F.lit(None).cast("string")))
+    ingest.landed_log(spark, log).append(seed)
 
     added = ingest.append_landing(spark, landing(spark), log, quarantine).collect()
     assert sorted(r["id"] for r in added) == [6, 7]
