@@ -256,4 +256,4 @@ def one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Rows without an id stay.
     """
     dropped = near_duplicates(docs, similarity).groupBy("doc_id").agg(F.min("class_id").alias("least")).where("doc_id <> least")
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.alias("all_docs").join(dropped.alias("dropped"), F.col("all_docs.doc_id") == F.col("dropped.doc_id"), "left_anti")

@@ -53,7 +53,7 @@ def _start(count: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in by_group(batches, ["part"]):
             nodes = group["node"].to_numpy()
-            v = np.stack([np.frombuffer(x, np.float16) for x in group["half"]]).astype(np.float32)
+            v = np.stack([np.frombuffer(x, np.float32) for x in group["single"]])
             sims = v @ v.T
             np.fill_diagonal(sims, -np.inf)
             near = np.argsort(-sims, axis=1)[:, : min(count, len(nodes) - 1)]
@@ -67,7 +67,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     nodes, found_ids, found_sims = [], [], []
     for group in by_group(batches, ["hub"]):
         ids, least = group["node"].to_numpy(), group["least"].to_numpy()
-        v = np.stack([np.frombuffer(x, np.float16) for x in group["half"]]).astype(np.float32)
+        v = np.stack([np.frombuffer(x, np.float32) for x in group["single"]])
         sims = v @ v.T
         np.fill_diagonal(sims, -np.inf)
         better = sims > least[:, None]
@@ -97,13 +97,18 @@ def _merge(count: int):
 
 
 def neighbour_graph(vectors: DataFrame, how: Descent = Descent()) -> DataFrame:
-    """For each row of ``vectors`` (node, vector), its nearest others by inner product."""
+    """For each row of ``vectors`` (node, vector), its nearest others by inner product.
+
+    Vectors are compared in single precision, after one common factor that brings the greatest
+    component to 1 and changes no order.
+    """
+    greatest = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
 
     @F.pandas_udf("binary")
-    def halved(vector: pd.Series) -> pd.Series:
-        return vector.map(lambda v: np.asarray(v, np.float16).tobytes())
+    def scaled(vector: pd.Series) -> pd.Series:
+        return vector.map(lambda v: (np.asarray(v, float) / greatest).astype(np.float32).tobytes())
 
-    points = stored(vectors.select("node", halved("vector").alias("half")), "vectors")
+    points = stored(vectors.select("node", scaled("vector").alias("single")), "vectors")
     groups = max(1, round(points.count() / how.group))
     # Two groups for each vector, since lists from one grouping would never lead out of it.
     twice = points.withColumn("deal", F.explode(F.array(F.lit(0), F.lit(1))))

@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = compared.where("repeats").select(*marks).unionByName(windows.where("repeats").select(*marks))
     by_doc = _by_document(repeated, "at", "words", "hash")
     columns = [c for c in docs.columns if c != "removed"]
-    joined = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").cast("long").alias("row_id"), "text").join(by_doc, "row_id", "left")
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col("doc_id").cast("long").alias("row_id"), "text").join(by_doc, "row_id", "left")
 
     @F.pandas_udf(CUT_SCHEMA)
     def cut(text: pd.Series, at: pd.Series, words: pd.Series, hashes: pd.Series) -> pd.DataFrame:

@@ -5,6 +5,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pytest
 import pandas as pd
 
 from dimledger.llm import attention_lm, neighbour_graph, quality, toxicity
@@ -95,14 +96,17 @@ def test_neighbours_are_found_from_a_poor_start(spark):
     assert sum(r.vec_id in best[r.query_id] for r in found) / (10 * len(best)) >= 0.9
 
 
-def test_neighbours_reach_nine_tenths_of_brute_force(spark):
-    vectors = np.random.default_rng(2).standard_normal((3000, 24)).astype(np.float32)
+@pytest.mark.parametrize("scale", [1, 1e6, 1e-9])
+def test_neighbours_reach_nine_tenths_of_brute_force(spark, scale):
+    vectors = (np.random.default_rng(2).standard_normal((3000, 24)) * scale).astype(np.float32)
+    vectors[100:120] = vectors[0]  # repeated vectors tie
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3020, [0.0] * 24), (3040, [float("nan")] * 24)]
     how = neighbour_graph.Descent(group=500)
     found = neighbour_graph.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 20, 10, how).collect()
     sims = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(sims, -np.inf)
-    best = {q: set(np.argsort(-sims[q])[:10].tolist()) for q in range(0, 3000, 20)}
-    assert {r.query_id for r in found} == set(best)
-    assert sum(r.vec_id in best[r.query_id] for r in found) / (10 * len(best)) >= 0.9
-    assert all(abs(r.score - sims[r.query_id, r.vec_id]) < 1e-9 for r in found)
+    least = {q: np.sort(sims[q])[-10] for q in range(0, 3000, 20)}
+    assert {r.query_id for r in found} == set(least)
+    near = sum(r.score >= least[r.query_id] - 1e-9 * scale**2 for r in found)
+    assert near / (10 * len(least)) >= 0.9
+    assert all(abs(r.score - sims[r.query_id, r.vec_id]) < 1e-9 * scale**2 for r in found)
