@@ -36,15 +36,6 @@ def differs(columns: Iterable[str], left: str | None, right: str | None) -> Colu
     return cond if cond is not None else F.lit(False)
 
 
-def differs_from_struct(columns: Iterable[str], struct_col: Column, alias: str | None = None) -> Column:
-    """True when the named columns differ from the same-named fields of a struct column."""
-    cond = None
-    for c in columns:
-        d = ~col_of(alias, c).eqNullSafe(struct_col.getField(c))
-        cond = d if cond is None else (cond | d)
-    return cond if cond is not None else F.lit(False)
-
-
 def clean_uuid(c: Column) -> Column:
     """Canonical text of a record key as producers send it: surrounding white space and one
     enclosing pair of braces removed, then lower-cased. NULL stays NULL."""

@@ -81,9 +81,3 @@ def load_counts(staged: DataFrame, history: DataFrame) -> DataFrame:
         .otherwise("merge")
         .alias("load_mode"),
     )
-
-
-def load_mode(staged_rows: int, dim_rows: int) -> str:
-    if staged_rows == 0:
-        return "skip"
-    return "full_load" if dim_rows == 0 else "merge"

@@ -47,18 +47,10 @@ class DimensionSpec:
     def carried(self) -> tuple[str, ...]:
         return tuple(c for c in self.payload if c not in self.tracked and c not in (self.key, self.sequence))
 
-    @property
-    def log_columns(self) -> list[str]:
-        return [self.log_id, *self.payload, self.batch]
-
     @property
     def history_columns(self) -> list[str]:
         return [self.version_id, *self.payload, self.valid_from, self.valid_to, self.current]
 
-    @property
-    def staged_columns(self) -> list[str]:
-        return [*self.payload, "rn"]
-
 
 USERS = DimensionSpec()
 
@@ -110,7 +102,3 @@ PERSON_RECORD_SCHEMA = T.StructType(
         T.StructField("ts_db", T.TimestampNTZType()),
     ]
 )
-
-STAGED_SCHEMA = T.StructType(
-    [f for f in LOG_SCHEMA.fields if f.name not in ("id", "load_batch")] + [T.StructField("rn", T.IntegerType())]
-)
