@@ -8,28 +8,40 @@ from folders import data_dir
 from dimledger.operators import merge, staging
 from dimledger.operators.replay import replay
 from dimledger.plans import loads
-from dimledger.session import cut_lineage, scratch_location
+from dimledger.session import scratch_location
 from dimledger.sources.snapshots import SnapshotStore
 from dimledger.sources.tables import TableFolder
-from dimledger.spec import HISTORY_SCHEMA, LOG_SCHEMA
+from dimledger.spec import HISTORY_SCHEMA, LOG_SCHEMA, USERS
 
 
 def loop_of_loads(log, history):
-    """Brute force: one literal load (stage, close, insert changed, insert new) per batch."""
-    batches = [r[0] for r in log.select("load_batch").distinct().orderBy("load_batch").collect()]
-    current = history
-    for b in batches:
-        visible = log.where(F.col("load_batch") <= b)
-        staged = cut_lineage(staging.stage_latest(visible, staging.mark_value(current)))
-        n = staged.count()
-        if n == 0:
-            continue
-        if current.count() == 0:
-            current = merge.full_load(staged)
-        else:
-            current = merge.scd2_merge(current, staged)
-        current = cut_lineage(current)
-    return current
+    """Brute force in plain Python: per batch, stage, close, insert changed, insert new."""
+    spec, names = USERS, HISTORY_SCHEMA.fieldNames()
+    rows, versions = [r.asDict() for r in log.collect()], [r.asDict() for r in history.collect()]
+    for b in sorted({r["load_batch"] for r in rows if r["load_batch"] is not None}):
+        mark = max([v["ts_db"] for v in versions if v["ts_db"] is not None], default=dt.datetime.fromisoformat(spec.floor))
+        staged = {}
+        for r in rows:
+            if r["load_batch"] is None or r["load_batch"] > b or r["ts_db"] is None or r["ts_db"] <= mark:
+                continue
+            best = staged.get(r["user_id"])
+            if best is None or (r["ts_db"], r["id"]) > (best["ts_db"], best["id"]):
+                staged[r["user_id"]] = r
+        opened, known = {k for k in staged if k is None}, {v["user_id"] for v in versions}
+        opened |= staged.keys() - known
+        for v in versions:
+            s = staged.get(v["user_id"]) if v["user_id"] is not None else None
+            if s is None:
+                continue
+            if v["is_actual"] and any(v[c] != s[c] for c in spec.tracked):
+                v.update(is_actual=False, actual_to=s["ts_db"])
+            if v["actual_to"] == s["ts_db"]:
+                opened.add(v["user_id"])
+        last = max((v["id"] for v in versions), default=0)
+        order = sorted(opened, key=lambda k: (staged[k]["ts_db"], k is None, k or ""))
+        for i, key in enumerate(order, last + 1):
+            versions.append({**staged[key], "id": i, "actual_from": staged[key]["ts_db"], "actual_to": None, "is_actual": True})
+    return log.sparkSession.createDataFrame([tuple(v[c] for c in names) for v in versions], HISTORY_SCHEMA)
 
 
 def assert_same(a, b):
