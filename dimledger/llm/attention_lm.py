@@ -2,15 +2,16 @@
 
 The model sees the subword ids before, each with an embedding of its own, and predicts the next
 in two steps. The ids are dealt to classes of about equal weight by their counts in all training
-texts. Attention over the ids before gives the class, and the counts give the id within it, apart
-for ids that begin a word and ids inside one. Each task trains on windows of the training texts it
+texts. Counts say how often each class follows the id just before, and attention over all ids before
+learns how far the text at hand departs from that. Which id of the class it is depends, by counts, on
+the class of the id just before. A word that ended there counts as a kind of its own. Each task trains on windows of the training texts it
 holds, and the weights are averaged over tasks, an embedding over the tasks that met its id. For scoring, a text is cut into overlapping
 windows, and each id is scored once, in the window that shows it enough of what came before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +24,15 @@ from dimledger.llm.word_blocks import flat, word_blocks
 from dimledger.llm.words import encoder, gather, sums_by_text
 
 WINDOW, CONTEXT = 32, 8
-CLASSES, DIM, HIDDEN = 64, 16, 32
-BATCH = 512
+CLASSES, DIM, HIDDEN = 256, 16, 32
+BATCH = 64
+#: Windows in one step of training, and the first step's size.
+STEP, RATE = 16, 0.02
+#: Counts after one kind of id weigh against those after all kinds as if these were so many more.
+PRIOR = 5.0
 FOLDS, HELD_OUT = 7, 2
-#: In each round of training, a text gives one window in so many, each round others.
-ROUNDS, EVERY = 2, 8
+#: Each round of training takes its share of every text's windows; together they take all.
+ROUNDS = 2
 
 
 def split_words(text: str) -> list[bytes]:
@@ -42,10 +47,11 @@ def shapes(ids: int) -> dict[str, tuple[int, ...]]:
 
 
 class Attention:
-    """One causal attention layer and one hidden layer; weights in one flat vector."""
+    """One causal attention layer and one hidden layer; weights in one flat vector. ``follow``
+    holds the log-probability of every class after each id, to which the layers add."""
 
-    def __init__(self, flat_weights: np.ndarray):
-        self.flat, self.p, at = flat_weights.astype(np.float32), {}, 0
+    def __init__(self, flat_weights: np.ndarray, follow: np.ndarray):
+        self.follow, self.flat, self.p, at = follow, flat_weights.astype(np.float32), {}, 0
         others = sum(int(np.prod(shape)) for shape in shapes(-1).values())
         for name, shape in shapes((len(flat_weights) - others) // DIM - 1).items():
             size = int(np.prod(shape))
@@ -53,13 +59,13 @@ class Attention:
             at += size
 
     @staticmethod
-    def start(class_share: np.ndarray, ids: int) -> np.ndarray:
+    def start(ids: int) -> np.ndarray:
         rng = np.random.default_rng(3)
         parts = [rng.standard_normal(s) / np.sqrt(s[0] if len(s) > 1 and s[0] in (DIM, HIDDEN) else 8) for s in list(shapes(ids).values())[:-1]]
         # An id that training never meets then says next to nothing.
         parts[0] *= 0.1
         parts[-1] *= 0.1
-        return np.concatenate([*(p.ravel() for p in parts), np.log(class_share)]).astype(np.float32)
+        return np.concatenate([*(p.ravel() for p in parts), np.zeros(CLASSES)]).astype(np.float32)
 
     def forward(self, inputs: np.ndarray, keep: bool = False):
         """Log-probabilities of every class at every place of windows x places subword ids."""
@@ -72,7 +78,7 @@ class Attention:
         seen = share @ v
         h = x + seen @ p["o"]
         hidden = np.tanh(h @ p["in"])
-        logits = hidden @ p["out"] + p["bias"]
+        logits = hidden @ p["out"] + p["bias"] + self.follow[inputs]
         logits -= logits.max(axis=2, keepdims=True)
         logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
         return logits, (inputs, x, q, k, v, share, seen, h, hidden) if keep else None
@@ -104,26 +110,57 @@ class Attention:
 
 @dataclass
 class LanguageModel:
+    """The tables are in half precision, which is exact to about 0.004 in a log-probability."""
+
     weights: np.ndarray
-    #: Class of every subword id; its log-probability within the class, inside a word and at
-    #: the start of one; and whether it ends a word.
+    #: Log-probability of every class after each id, and after the mark before the first.
+    follow: np.ndarray
+    #: Class of every subword id.
     classes: np.ndarray
+    #: What an id is as the one before the next: its class, or CLASSES when it ends a word.
+    leads: np.ndarray
+    #: Log-probability of every id within its class after each kind of id before.
     within: np.ndarray
-    ends: np.ndarray
 
 
-def deal_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts of every id inside a word and at the start of one: classes of about equal
-    weight in order of falling count, log-probabilities within the classes for either place,
-    and the classes' shares. Each id counts a little more often than it occurs."""
-    weight = counts + np.array([[0.05], [0.05]])
-    both = weight.sum(axis=0)
-    order = np.argsort(-both, kind="stable")
-    before = np.cumsum(both[order]) - both[order]
-    classes = np.zeros(counts.shape[1], np.int64)
-    classes[order] = np.minimum(CLASSES - 1, before / both.sum() * CLASSES).astype(np.int64)
-    total = np.stack([np.bincount(classes, w, CLASSES) for w in weight])
-    return classes, np.log(weight / total[:, classes]), np.maximum(total.sum(axis=0), 1e-3) / both.sum()
+def deal_classes(counts: np.ndarray) -> np.ndarray:
+    """Classes of about equal weight in order of falling count. Each id counts a little more
+    often than it occurs."""
+    weight = counts + 0.1
+    order = np.argsort(-weight, kind="stable")
+    before = np.cumsum(weight[order]) - weight[order]
+    classes = np.zeros(len(counts), np.int64)
+    classes[order] = np.minimum(CLASSES - 1, before / weight.sum() * CLASSES).astype(np.int64)
+    return classes
+
+
+def class_after(pairs: np.ndarray, opening: np.ndarray) -> np.ndarray:
+    """Log-probability of each class after each id, from counts of ids x classes. ``opening``
+    marks the ids after which a word begins; they share their counts."""
+    pairs[opening] = pairs[opening].sum(axis=0)
+    share = pairs.sum(axis=0) + 0.1
+    return np.log((pairs + PRIOR * share / share.sum()) / (pairs.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float16)
+
+
+def within_classes(classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Log-probability of each id within its class after each kind of id before, from the
+    counts ``pairs`` (kinds x ids). Where a kind is rare, the counts after all kinds decide."""
+    weight = pairs.sum(axis=0) + 0.1
+    share = weight / np.bincount(classes, weight, CLASSES)[classes]
+    found = np.empty(pairs.shape, np.float16)
+    for kind, row in enumerate(pairs):
+        found[kind] = np.log((row + PRIOR * share) / (np.bincount(classes, row, CLASSES)[classes] + PRIOR))
+    return found
+
+
+def learn_counts(count: Callable[[np.ndarray, np.ndarray], np.ndarray], opening: np.ndarray) -> LanguageModel:
+    """A model whose attention is still untrained. ``count`` counts kinds before x kinds of
+    ids; ``opening`` says of each id, and of the mark before the first, if a word begins after it."""
+    every = np.arange(len(opening))
+    classes = deal_classes(count(np.zeros_like(every), every[:-1])[0])
+    leads = np.where(opening, CLASSES, np.append(classes, CLASSES))
+    follow = class_after(count(every, classes), opening)
+    return LanguageModel(Attention.start(len(classes)), follow, classes, leads, within_classes(classes, count(leads, every[:-1])))
 
 
 def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -131,8 +168,8 @@ def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: n
     classes = model.classes[ids]
     # The id before each one; a mark of its own before the first.
     begin = (np.cumsum(lengths) - lengths)[lengths > 0]
-    before, opens = np.roll(ids.astype(np.int64), 1), np.roll(model.ends[ids], 1)
-    before[begin], opens[begin] = len(model.classes), True
+    before, leads = np.roll(ids.astype(np.int64), 1), np.roll(model.leads[ids], 1)
+    before[begin], leads[begin] = len(model.classes), CLASSES
     hop = WINDOW - CONTEXT
     per_text = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // hop)), 0)
     text = np.repeat(np.arange(len(lengths)), per_text)
@@ -145,14 +182,14 @@ def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: n
         logits, _ = net.forward(before[place])
         new = (step < s) & ((w == 0) | (step >= CONTEXT))
         found[place[new]] = np.take_along_axis(logits, classes[place][:, :, None], axis=2)[:, :, 0][new]
-    return sums_by_text(found + model.within[opens.astype(int), ids], lengths) / np.log(10)
+    return sums_by_text(found + model.within[leads, ids], lengths) / np.log(10)
 
 
 class Trainer:
     """Adam steps from the model's weights; a row of weights moves only when it has a gradient."""
 
     def __init__(self, model: LanguageModel):
-        self.classes, self.net = model.classes, Attention(model.weights.copy())
+        self.classes, self.net = model.classes, Attention(model.weights.copy(), model.follow)
         self.rows = self.net.flat.reshape(-1, DIM)
         self.mean, self.square = np.zeros_like(self.rows), np.zeros_like(self.rows)
         self.steps, self.step = np.zeros((len(self.rows), 1), np.float32), 0
@@ -167,7 +204,7 @@ class Trainer:
         self.mean[at] += 0.1 * (g - self.mean[at])
         self.square[at] += 0.001 * (g * g - self.square[at])
         mean, square = self.mean[at] / (1 - 0.9 ** self.steps[at]), self.square[at] / (1 - 0.999 ** self.steps[at])
-        self.rows[at] -= 0.01 / (1 + self.step / 500) * mean / (np.sqrt(square) + 1e-8)
+        self.rows[at] -= RATE / (1 + self.step / 500) * mean / (np.sqrt(square) + 1e-8)
 
 
 def _train(model: LanguageModel, turn: int):
@@ -181,12 +218,12 @@ def _train(model: LanguageModel, turn: int):
                 ids = np.resize(ids, max(len(ids), WINDOW))
                 row = np.concatenate([[len(model.classes)], ids])
                 count = -(-len(ids) // WINDOW)
-                first = (len(text) // 2 + turn * EVERY // ROUNDS) % EVERY
-                starts = [min(n * WINDOW, len(ids) - WINDOW) for n in range(min(first, count - 1), count, EVERY)]
+                first = (len(text) // 2 + turn) % ROUNDS
+                starts = [min(n * WINDOW, len(ids) - WINDOW) for n in range(min(first, count - 1), count, ROUNDS)]
                 waiting += [row[at : at + WINDOW + 1] for at in starts]
-                while len(waiting) >= 64:
-                    trainer.learn(np.stack(waiting[:64]))
-                    del waiting[:64]
+                while len(waiting) >= STEP:
+                    trainer.learn(np.stack(waiting[:STEP]))
+                    del waiting[:STEP]
         if waiting:
             trainer.learn(np.stack(waiting))
         moved = np.flatnonzero(trainer.steps)
@@ -207,21 +244,33 @@ def _encode_words(tokenizer: str):
     return run
 
 
-def _count_ids(ends: np.ndarray):
-    """Occurrences of each id inside a word and at the start of one, by way of the words."""
+def _count_pairs(before: np.ndarray, kinds: np.ndarray):
+    """How often each kind of id follows each kind of id before, by way of the words. The last
+    kind before stands for the beginning of a word."""
+    wide = int(kinds.max()) + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, lengths = flat(batch["ids"], "<u4")
-            opens = np.roll(ends[ids], 1)
-            opens[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
-            counts = np.bincount(ids + opens * len(ends), np.repeat(batch["count"].to_numpy(), lengths), 2 * len(ends))
-            used = np.flatnonzero(counts)
-            yield pd.DataFrame({"id": used, "n": counts[used].astype(np.int64)})
+            led = np.roll(before[ids], 1)
+            led[(np.cumsum(lengths) - lengths)[lengths > 0]] = before[-1]
+            places, which = np.unique(led * wide + kinds[ids], return_inverse=True)
+            counts = np.bincount(which, np.repeat(batch["count"].to_numpy(), lengths), len(places))
+            yield pd.DataFrame({"place": places, "n": counts.astype(np.int64)})
 
     return run
 
 
+def pair_counts(words: DataFrame, before: np.ndarray, kinds: np.ndarray, ends: int) -> np.ndarray:
+    """Counts of kinds before x kinds, with ``ends`` end marks, each after a whole word. The
+    kinds bound the rows that reach the driver, whatever the size of the corpus."""
+    counts = np.zeros((int(before.max()) + 1, int(kinds.max()) + 1))
+    found = words.where("count > 0").mapInPandas(_count_pairs(before, kinds), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts.ravel()[found["place"].to_numpy()] = found["n"].to_numpy()
+    counts[before[-1], kinds[-1]] += ends
+    return counts
+
+
 def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Score every whole text of ``docs`` (columns doc_id and text; NULL counts as empty).
 
@@ -243,15 +292,10 @@ def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     words_encoder = encoder(tokenizer)
     size = words_encoder.vocabulary + 1  # one more id ends a text
-    ends_word = np.ones(size, bool)
+    opening = np.ones(size + 1, bool)  # the end mark and the mark before the first id open words, too
     for piece, i in words_encoder.tokenizer.get_vocab().items():
-        ends_word[i] = piece.endswith("</w>")
-    counts = np.zeros(2 * size, np.int64)
-    for r in known.where("count > 0").mapInPandas(_count_ids(ends_word), "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():  # at most two rows per id
-        counts[r["id"]] = r["n"]
-    counts[-1] = ends
-    classes, within, share = deal_classes(counts.reshape(2, size))
-    model = LanguageModel(Attention.start(share, size), classes, within, ends_word)
+        opening[i] = piece.endswith("</w>")
+    model = learn_counts(lambda before, kinds: pair_counts(known, before, kinds, ends), opening)
     kind = "<u2" if size <= 65_536 else "<u4"
 
     def join_block(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
@@ -279,7 +323,7 @@ def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         model.weights.reshape(-1, DIM)[found["place"].to_numpy()] = np.stack([found[f"w{i}"].to_numpy() for i in range(DIM)], axis=1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Attention(model.weights)
+        net = Attention(model.weights, model.follow)
         for batch in batches:
             found = []
             for at in range(0, len(batch), 200):

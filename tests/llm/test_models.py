@@ -49,11 +49,22 @@ def test_word_statistics_are_exact(spark, odd_docs, word_tokenizer):
     assert {r.train_tokens for r in found} == {total} and all(r.score < 0 for r in found)
 
 
+def random_model(rng):
+    """A model from made-up counts of 300 ids after each other."""
+    pairs = rng.integers(0, 50, (301, 300))
+
+    def count(before, kinds):
+        found = np.zeros((before.max() + 1, kinds.max() + 1))
+        np.add.at(found, (before[:, None], kinds[None, :]), pairs)
+        return found
+
+    return attention_lm.learn_counts(count, np.arange(301) % 3 == 0)
+
+
 def test_windows_score_each_id_once():
     rng = np.random.default_rng(0)
-    classes, within, share = attention_lm.deal_classes(rng.integers(0, 50, (2, 300)))
-    model = attention_lm.LanguageModel(attention_lm.Attention.start(share, 300), classes, within, np.ones(300, bool))
-    net = attention_lm.Attention(model.weights)
+    model = random_model(rng)
+    net = attention_lm.Attention(model.weights, model.follow)
     ids, lengths = rng.integers(0, 300, 131), np.array([1, 0, 30, 100])
     together = attention_lm.text_log10(model, net, ids, lengths)
     apart = [attention_lm.text_log10(model, net, x, np.array([len(x)]))[0] for x in np.split(ids, np.cumsum(lengths)[:-1])]
@@ -69,21 +80,50 @@ def trained(model, texts, turns=1):
     return rows
 
 
+def untrained(classes):
+    """A model without counts: every class and id is as likely as any other."""
+    ids, kinds = len(classes), attention_lm.CLASSES
+    follow = np.full((ids + 1, kinds), -np.log(kinds), np.float32)
+    return attention_lm.LanguageModel(attention_lm.Attention.start(ids), follow, classes, np.full(ids + 1, kinds), np.zeros((kinds + 1, ids)))
+
+
+def test_probabilities_of_all_next_ids_sum_to_one():
+    rng = np.random.default_rng(1)
+    model = random_model(rng)
+    net = attention_lm.Attention(model.weights, model.follow)
+    texts = np.stack([np.full(300, 7), np.arange(300)], axis=1)
+    lengths = np.full(300, 2)
+    both = attention_lm.text_log10(model, net, texts.ravel(), lengths)
+    first = attention_lm.text_log10(model, net, np.array([7]), np.array([1]))
+    assert abs((10 ** (both - first)).sum() - 1) < 0.01
+
+
+def test_model_beats_word_counts_on_texts_it_never_saw(spark, word_tokenizer):
+    """Made-up texts in one of two made-up languages: only what came before tells which."""
+    rng = random.Random(5)
+    tongues = [["".join(rng.choices(letters, k=rng.randint(2, 5))) for _ in range(150)] for letters in ("aeiklmn", "oudrstz")]
+    docs = [(n, " ".join(rng.choices(tongues[n % 2], k=300))) for n in range(700)]
+    found = attention_lm.score_texts(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), word_tokenizer)
+    held = [r for r in found.collect() if r.held_out]
+    assert len(held) > 50
+    assert np.mean([r.score > r.base_score for r in held]) > 0.9
+
+
 def test_model_tells_apart_ids_of_one_class():
     # Ids 0 and 1 are of one class, but 0 is always followed by 2 and 1 by 3.
     classes = np.array([0, 0, 1, 2])
-    model = attention_lm.LanguageModel(attention_lm.Attention.start(np.full(attention_lm.CLASSES, 1 / attention_lm.CLASSES), 4), classes, np.zeros((2, 4)), np.ones(4, bool))
+    model = untrained(classes)
     rng = np.random.default_rng(4)
     trained(model, [np.stack([p := rng.integers(0, 2, 32), p + 2], axis=1).ravel() for _ in range(6400)], turns=2)
-    logits, _ = attention_lm.Attention(model.weights).forward(np.array([[4, 0], [4, 1]]))
+    logits, _ = attention_lm.Attention(model.weights, model.follow).forward(np.array([[4, 0], [4, 1]]))
     assert logits[0, 1].argmax() == 1 and logits[1, 1].argmax() == 2
 
 
 def test_few_windows_and_ends_of_texts_are_learned():
-    model = attention_lm.LanguageModel(attention_lm.Attention.start(np.full(attention_lm.CLASSES, 1 / attention_lm.CLASSES), 50), np.arange(50), np.zeros((2, 50)), np.ones(50, bool))
+    model = untrained(np.arange(50))
     # The second id from the end lies behind the last whole window, and only there.
     text = np.append(np.arange(40) % 20, [48, 49])
-    assert 48 in trained(model, [text] * 3)
+    assert 48 in trained(model, [text] * 3, turns=attention_lm.ROUNDS)
 
 
 def test_neighbours_are_found_from_a_poor_start(spark):
