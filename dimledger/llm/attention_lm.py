@@ -47,11 +47,11 @@ def shapes(ids: int) -> dict[str, tuple[int, ...]]:
 
 
 class Attention:
-    """One causal attention layer and one hidden layer; weights in one flat vector. ``follow``
-    holds the log-probability of every class after each id, to which the layers add."""
+    """One causal attention layer and one hidden layer; weights in one flat vector. To what
+    they give, row ``rows[id]`` of ``follow`` is added: the log-probability of every class after it."""
 
-    def __init__(self, flat_weights: np.ndarray, follow: np.ndarray):
-        self.follow, self.flat, self.p, at = follow, flat_weights.astype(np.float32), {}, 0
+    def __init__(self, flat_weights: np.ndarray, follow: np.ndarray, rows: np.ndarray):
+        self.follow, self.rows, self.flat, self.p, at = follow, rows, flat_weights.astype(np.float32), {}, 0
         others = sum(int(np.prod(shape)) for shape in shapes(-1).values())
         for name, shape in shapes((len(flat_weights) - others) // DIM - 1).items():
             size = int(np.prod(shape))
@@ -78,7 +78,7 @@ class Attention:
         seen = share @ v
         h = x + seen @ p["o"]
         hidden = np.tanh(h @ p["in"])
-        logits = hidden @ p["out"] + p["bias"] + self.follow[inputs]
+        logits = hidden @ p["out"] + p["bias"] + self.follow[self.rows[inputs]]
         logits -= logits.max(axis=2, keepdims=True)
         logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
         return logits, (inputs, x, q, k, v, share, seen, h, hidden) if keep else None
@@ -113,14 +113,17 @@ class LanguageModel:
     """The tables are in half precision, which is exact to about 0.004 in a log-probability."""
 
     weights: np.ndarray
-    #: Log-probability of every class after each id, and after the mark before the first.
+    #: Log-probabilities of every class, and which row of them holds after each id and after
+    #: the mark before the first.
     follow: np.ndarray
+    rows: np.ndarray
     #: Class of every subword id.
     classes: np.ndarray
     #: What an id is as the one before the next: its class, or CLASSES when it ends a word.
     leads: np.ndarray
-    #: Log-probability of every id within its class after each kind of id before.
+    #: Log-probabilities within a class after each kind of id before, and each id's column.
     within: np.ndarray
+    columns: np.ndarray
 
 
 def deal_classes(counts: np.ndarray) -> np.ndarray:
@@ -134,10 +137,8 @@ def deal_classes(counts: np.ndarray) -> np.ndarray:
     return classes
 
 
-def class_after(pairs: np.ndarray, opening: np.ndarray) -> np.ndarray:
-    """Log-probability of each class after each id, from counts of ids x classes. ``opening``
-    marks the ids after which a word begins; they share their counts."""
-    pairs[opening] = pairs[opening].sum(axis=0)
+def class_after(pairs: np.ndarray) -> np.ndarray:
+    """Log-probability of each class after each kind of id, from counts of kinds x classes."""
     share = pairs.sum(axis=0) + 0.1
     return np.log((pairs + PRIOR * share / share.sum()) / (pairs.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float16)
 
@@ -157,10 +158,16 @@ def learn_counts(count: Callable[[np.ndarray, np.ndarray], np.ndarray], opening:
     """A model whose attention is still untrained. ``count`` counts kinds before x kinds of
     ids; ``opening`` says of each id, and of the mark before the first, if a word begins after it."""
     every = np.arange(len(opening))
-    classes = deal_classes(count(np.zeros_like(every), every[:-1])[0])
+    totals = count(np.zeros_like(every), every[:-1])[0]
+    classes = deal_classes(totals)
+    # Ids after which a word begins share one row, as do ids never met; of the latter, those of
+    # one class share a column. The tables then grow with the ids in use.
+    own = ~opening & np.append(totals > 0, False)
+    rows = np.where(own, np.cumsum(own) - 1, own.sum())
+    _, first, columns = np.unique(np.where(totals > 0, every[:-1], -1 - classes), return_index=True, return_inverse=True)
     leads = np.where(opening, CLASSES, np.append(classes, CLASSES))
-    follow = class_after(count(every, classes), opening)
-    return LanguageModel(Attention.start(len(classes)), follow, classes, leads, within_classes(classes, count(leads, every[:-1])))
+    within = within_classes(classes, count(leads, every[:-1]))[:, first]
+    return LanguageModel(Attention.start(len(classes)), class_after(count(rows, classes)), rows, classes, leads, within, columns)
 
 
 def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -182,14 +189,14 @@ def text_log10(model: LanguageModel, net: Attention, ids: np.ndarray, lengths: n
         logits, _ = net.forward(before[place])
         new = (step < s) & ((w == 0) | (step >= CONTEXT))
         found[place[new]] = np.take_along_axis(logits, classes[place][:, :, None], axis=2)[:, :, 0][new]
-    return sums_by_text(found + model.within[leads, ids], lengths) / np.log(10)
+    return sums_by_text(found + model.within[leads, model.columns[ids]], lengths) / np.log(10)
 
 
 class Trainer:
     """Adam steps from the model's weights; a row of weights moves only when it has a gradient."""
 
     def __init__(self, model: LanguageModel):
-        self.classes, self.net = model.classes, Attention(model.weights.copy(), model.follow)
+        self.classes, self.net = model.classes, Attention(model.weights.copy(), model.follow, model.rows)
         self.rows = self.net.flat.reshape(-1, DIM)
         self.mean, self.square = np.zeros_like(self.rows), np.zeros_like(self.rows)
         self.steps, self.step = np.zeros((len(self.rows), 1), np.float32), 0
@@ -323,7 +330,7 @@ def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         model.weights.reshape(-1, DIM)[found["place"].to_numpy()] = np.stack([found[f"w{i}"].to_numpy() for i in range(DIM)], axis=1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Attention(model.weights, model.follow)
+        net = Attention(model.weights, model.follow, model.rows)
         for batch in batches:
             found = []
             for at in range(0, len(batch), 200):

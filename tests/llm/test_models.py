@@ -64,7 +64,7 @@ def random_model(rng):
 def test_windows_score_each_id_once():
     rng = np.random.default_rng(0)
     model = random_model(rng)
-    net = attention_lm.Attention(model.weights, model.follow)
+    net = attention_lm.Attention(model.weights, model.follow, model.rows)
     ids, lengths = rng.integers(0, 300, 131), np.array([1, 0, 30, 100])
     together = attention_lm.text_log10(model, net, ids, lengths)
     apart = [attention_lm.text_log10(model, net, x, np.array([len(x)]))[0] for x in np.split(ids, np.cumsum(lengths)[:-1])]
@@ -83,14 +83,14 @@ def trained(model, texts, turns=1):
 def untrained(classes):
     """A model without counts: every class and id is as likely as any other."""
     ids, kinds = len(classes), attention_lm.CLASSES
-    follow = np.full((ids + 1, kinds), -np.log(kinds), np.float32)
-    return attention_lm.LanguageModel(attention_lm.Attention.start(ids), follow, classes, np.full(ids + 1, kinds), np.zeros((kinds + 1, ids)))
+    follow = np.full((1, kinds), -np.log(kinds), np.float32)
+    return attention_lm.LanguageModel(attention_lm.Attention.start(ids), follow, np.zeros(ids + 1, int), classes, np.full(ids + 1, kinds), np.zeros((kinds + 1, ids)), np.arange(ids))
 
 
 def test_probabilities_of_all_next_ids_sum_to_one():
     rng = np.random.default_rng(1)
     model = random_model(rng)
-    net = attention_lm.Attention(model.weights, model.follow)
+    net = attention_lm.Attention(model.weights, model.follow, model.rows)
     texts = np.stack([np.full(300, 7), np.arange(300)], axis=1)
     lengths = np.full(300, 2)
     both = attention_lm.text_log10(model, net, texts.ravel(), lengths)
@@ -115,7 +115,7 @@ def test_model_tells_apart_ids_of_one_class():
     model = untrained(classes)
     rng = np.random.default_rng(4)
     trained(model, [np.stack([p := rng.integers(0, 2, 32), p + 2], axis=1).ravel() for _ in range(6400)], turns=2)
-    logits, _ = attention_lm.Attention(model.weights, model.follow).forward(np.array([[4, 0], [4, 1]]))
+    logits, _ = attention_lm.Attention(model.weights, model.follow, model.rows).forward(np.array([[4, 0], [4, 1]]))
     assert logits[0, 1].argmax() == 1 and logits[1, 1].argmax() == 2
 
 
