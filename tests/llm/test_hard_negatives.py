@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from dimledger.llm.hard_negatives import TreeSize, hard_negatives, integer_vectors
+from dimledger.llm.hard_negatives import LEAST, MOST, VISITS, TreeSize, _visits, hard_negatives, integer_vectors
 from dimledger.llm.hyperplane_tree import HyperplaneTree
 
 SMALL = TreeSize(sample=300, leaf=40, part=64, first=2, sampled=8)
@@ -70,3 +71,15 @@ def test_tree_rules_out_subtrees_but_never_a_result():
     inside = (s >= low[:, None]) & (s <= high[:, None])
     assert alive[np.arange(100)[:, None], leaf[None, :]][inside].all()
     assert alive.mean() < 0.5
+
+
+def test_visits_are_handed_over_a_limited_number_at_a_time():
+    v = np.floor(np.random.default_rng(3).normal(size=(900, 16)) * 256)
+    tree = HyperplaneTree.fit(v, np.sqrt((v**2).sum(axis=1).max()), 20)
+    tree.place(v)
+    queries = pd.DataFrame({"query": range(900), "vector": [x.tobytes() for x in v], "low": LEAST + 1, "high": MOST, "first_high": MOST})
+    parts = np.full(len(tree.centres), 2)
+    handed = list(_visits(tree, parts, 2, True)(iter([queries])))
+    assert sum(map(len, handed)) == 900 * (len(parts) - 2) * 2 > VISITS
+    assert max(map(len, handed)) <= VISITS
+    assert not pd.concat(handed).duplicated(["query", "place"]).any()
