@@ -150,3 +150,20 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark, scale):
     near = sum(r.score >= least[r.query_id] - 1e-9 * scale**2 for r in found)
     assert near / (10 * len(least)) >= 0.9
     assert all(abs(r.score - sims[r.query_id, r.vec_id]) < 1e-9 * scale**2 for r in found)
+
+
+def test_no_near_vector_is_missed_where_the_walk_ends_early(spark, monkeypatch):
+    """A made-up walk that stays beside its start, as on vectors without any structure."""
+    vectors = np.random.default_rng(4).standard_normal((500, 48))
+    vectors[40:60] = vectors[0]  # equal vectors rank by id
+    order = {}
+    for q in range(0, 500, 20):
+        scores = (vectors * vectors[q]).sum(axis=1)
+        order[q] = sorted(((float(-scores[i]), i) for i in range(500) if i != q))
+    ended_early = [(q, n + 1, i, -score) for q, near in order.items() if q != 100 for n, (score, i) in enumerate(near[5:15])]
+    walk = spark.createDataFrame(ended_early, "query long, rank int, node long, score double")
+    monkeypatch.setattr(neighbour_graph, "neighbour_graph", lambda points, how: None)
+    monkeypatch.setattr(neighbour_graph, "search", lambda *given: walk)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(rows, 20, 10, neighbour_graph.Descent(block=90)).collect()
+    assert {(r.query_id, r["rank"]): r.vec_id for r in found} == {(q, n + 1): i for q, near in order.items() for n, (_, i) in enumerate(near[:10])}
