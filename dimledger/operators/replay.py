@@ -7,17 +7,19 @@ This module computes the same history in a handful of distributed passes, exactl
    than every row of the key's earlier batches (a load stages the newest row after the
    mark, and the newest visible row is after the mark or nothing of the key is). These
    *events* are at most one per key and batch, so a hot key shrinks to K rows before any
-   per-key window runs.
+   per-key window runs. They are kept as one row per key that holds its events in order,
+   next to the key's current versions in the starting history. Everything below compares
+   events of one key, so it works within such a row and moves no data between tasks.
 2. Given the marks W_0 .. W_K (W_{k-1} is the mark load k starts from), an event of batch k
    is staged exactly when its sequence value is after W_{k-1}. Once a key has been staged,
    its current versions all hold the staged tracked values, so whether a staged row opens
-   a version is a comparison with the key's previous staged row (``lag``); the first
-   staged row of a key is compared with the key's current versions in the starting history.
+   a version is a comparison with the key's previous staged row; the first staged row of a
+   key is compared with the key's current versions in the starting history.
 3. The marks depend on which rows open versions: W_k = max(W_{k-1}, newest opened sequence
    value in load k). They are found by iterating W <- F(W). F(W)_k only depends on
    W_0 .. W_{k-1}, so after i rounds the first i marks are exact and the iteration stops
    after at most K + 1 rounds; in practice two or three. Each round is one pass over the
-   checkpointed events, already partitioned by key, plus an aggregate of K rows.
+   checkpointed events plus an aggregate of K rows.
 4. Closing times follow from the events: a version closes at the next version its key
    opens; a starting current version closes at the key's first staged row if it differs
    from it, else at the key's first version opened after that.
@@ -44,8 +46,10 @@ from dimledger.sources.daily_log import since
 from dimledger.sources.snapshots import CLOSED_IN, OPENED_IN
 from dimledger.spec import USERS, DimensionSpec
 
-_SEQ_ID = "_seq_id"
 _CYCLE = "_cycle"
+_EVENTS = "_events"
+_STAGED = "_staged"
+_OPENED = "_opened"
 
 
 @dataclass
@@ -83,7 +87,8 @@ def _with_cycle(log: DataFrame, batches: list, spec: DimensionSpec) -> DataFrame
     first, last = batches[0], batches[-1]
     b = F.coalesce(F.col(spec.batch), F.lit(first))
     clamped = log.where(b <= F.lit(last)).withColumn("_batch", F.when(b < F.lit(first), F.lit(first)).otherwise(b).cast("long"))
-    return clamped.join(_cycle_map(log.sparkSession, batches), "_batch").drop("_batch")
+    # One row per load: sent to the rows, which would otherwise all move to their batch first.
+    return clamped.join(F.broadcast(_cycle_map(log.sparkSession, batches)), "_batch").drop("_batch")
 
 
 def pending_batches(log: DataFrame, spec: DimensionSpec, after: int | None = None) -> list:
@@ -96,69 +101,60 @@ def pending_batches(log: DataFrame, spec: DimensionSpec, after: int | None = Non
 
 
 def _events(log: DataFrame, history: DataFrame, batches: list, spec: DimensionSpec) -> DataFrame:
+    """One row per key: its events by load, whether the history knows it, and the least and the
+    greatest tracked values of its current versions."""
     key, seq = spec.key, spec.sequence
-    rows = _with_cycle(log.where(F.col(seq).isNotNull()), batches, spec)
-    rows = rows.withColumn(_SEQ_ID, F.struct(F.col(seq).alias("s"), F.col(spec.log_id).alias("i")))
+    rows = _with_cycle(log.where(F.col(seq).isNotNull()), batches, spec).select(*spec.payload, spec.log_id, _CYCLE)
+    newest_first = [F.col(seq).desc(), F.col(spec.log_id).desc()]
     # Newest row per key and load: a partial WindowGroupLimit trims hot keys map-side.
-    w_batch = Window.partitionBy(key, _CYCLE).orderBy(F.col(_SEQ_ID).desc())
+    w_batch = Window.partitionBy(key, _CYCLE).orderBy(*newest_first)
     newest = rows.withColumn("_rn", F.row_number().over(w_batch)).where("_rn = 1").drop("_rn")
-    w_key = Window.partitionBy(key).orderBy(_CYCLE).rowsBetween(Window.unboundedPreceding, -1)
-    newest = newest.withColumn("_prev_best", F.max(_SEQ_ID).over(w_key))
-    events = newest.where(F.col("_prev_best").isNull() | (F.col(_SEQ_ID) > F.col("_prev_best"))).drop("_prev_best")
-
-    tracked = F.struct(*spec.tracked)
-    # Only keys with events matter, however long the history is.
-    events = cut_lineage(events)
+    w_newer = Window.partitionBy(key).orderBy(*newest_first).rowsBetween(Window.unboundedPreceding, -1)
+    newest = newest.withColumn("_newer_from", F.min(_CYCLE).over(w_newer))
+    events = newest.where(F.col("_newer_from").isNull() | (F.col("_newer_from") > F.col(_CYCLE)))
+    image = F.struct(_CYCLE, *[c for c in spec.payload if c != key])
+    per_key = events.groupBy(key).agg(F.sort_array(F.collect_list(image)).alias(_EVENTS))
+
+    tracked = F.when(F.col(spec.current) == F.lit(True), F.struct(*spec.tracked))
+    # Only keys with rows to load matter, however long the history is.
     summary = (
-        history.join(events.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+        history.join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
         .groupBy(key)
-        .agg(
-            F.lit(True).alias("_known"),
-            F.min(F.when(F.col(spec.current) == F.lit(True), tracked)).alias("_cur_lo"),
-            F.max(F.when(F.col(spec.current) == F.lit(True), tracked)).alias("_cur_hi"),
-        )
+        .agg(F.lit(True).alias("_known"), F.min(tracked).alias("_cur_lo"), F.max(tracked).alias("_cur_hi"))
     )
-    enriched = events.join(summary, key, "left")
-    return enriched.repartition(key)
-
+    return per_key.join(summary, key, "left")
 
-def _opened_flags(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Add ``_j`` (staged order within the key) and ``_opens`` (the row opens a version)."""
-    key = spec.key
-    w = Window.partitionBy(key).orderBy(_CYCLE)
-    tracked = F.struct(*spec.tracked)
-    staged = staged.withColumn("_j", F.row_number().over(w)).withColumn("_prev", F.lag(tracked).over(w))
-
-    def differs_from(s: Column) -> Column:
-        cond = F.lit(False)
-        for c in spec.tracked:
-            cond = cond | ~F.col(c).eqNullSafe(s.getField(c))
-        return cond
 
-    cur_spread = F.lit(False)
+def _differ(a: Column, b: Column, spec: DimensionSpec) -> Column:
+    cond = F.lit(False)
     for c in spec.tracked:
-        cur_spread = cur_spread | ~F.col("_cur_lo").getField(c).eqNullSafe(F.col("_cur_hi").getField(c))
-    opens = (
-        F.when(F.col(key).isNull(), F.lit(True))
-        .when(F.col("_known").isNull(), (F.col("_j") == 1) | differs_from(F.col("_prev")))
-        .when(F.col("_cur_lo").isNull(), F.lit(False))
-        .when(F.col("_j") == 1, cur_spread | differs_from(F.col("_cur_lo")))
-        .otherwise(differs_from(F.col("_prev")))
-    )
-    return staged.withColumn("_opens", opens)
-
+        cond = cond | ~a.getField(c).eqNullSafe(b.getField(c))
+    return cond
+
+
+def _flagged(events: DataFrame, marks: list[_dt.datetime], spec: DimensionSpec) -> DataFrame:
+    """Add each key's staged events, with ``_opens`` for those that open a version, and the latter alone."""
+    starts = _ntz_array(marks[:-1])
+    lo, hi = F.col("_cur_lo"), F.col("_cur_hi")
+
+    def opens(e: Column, i: Column) -> Column:
+        changed = _differ(e, F.get(F.col(_STAGED), i - 1), spec)
+        return (
+            F.when(F.col(spec.key).isNull(), F.lit(True))
+            .when(F.col("_known").isNull(), (i == 0) | changed)
+            .when(lo.isNull(), F.lit(False))
+            .when(i == 0, _differ(lo, hi, spec) | _differ(e, lo, spec))
+            .otherwise(changed)
+        )
 
-def _staged(events: DataFrame, marks: list[_dt.datetime], spec: DimensionSpec) -> DataFrame:
-    start_marks = _ntz_array(marks[:-1]) if len(marks) > 1 else _ntz_array(marks)
-    return events.where(F.col(spec.sequence) > F.element_at(start_marks, F.col(_CYCLE)))
+    staged = events.withColumn(_STAGED, F.filter(_EVENTS, lambda e: e.getField(spec.sequence) > F.element_at(starts, e.getField(_CYCLE))))
+    staged = staged.withColumn(_STAGED, F.transform(_STAGED, lambda e, i: e.withField("_opens", opens(e, i))))
+    return staged.withColumn(_OPENED, F.filter(_STAGED, lambda e: e.getField("_opens")))
 
 
 def _next_marks(events: DataFrame, marks: list[_dt.datetime], spec: DimensionSpec) -> list[_dt.datetime]:
-    flagged = _opened_flags(_staged(events, marks, spec), spec)
-    per_cycle = dict(
-        (r[0], r[1])
-        for r in flagged.where("_opens").groupBy(_CYCLE).agg(F.max(spec.sequence)).collect()
-    )
+    opened = _flagged(events, marks, spec).select(F.inline(_OPENED))
+    per_cycle = {r[0]: r[1] for r in opened.groupBy(_CYCLE).agg(F.max(spec.sequence)).collect()}
     out = [marks[0]]
     for k in range(1, len(marks)):
         top = per_cycle.get(k)
@@ -166,6 +162,23 @@ def _next_marks(events: DataFrame, marks: list[_dt.datetime], spec: DimensionSpe
     return out
 
 
+def _opened_rows(flagged: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row per opened version, with its kind and the key's next one: its start and its load."""
+    no_key = F.col(spec.key).isNull()
+
+    def with_next(e: Column, i: Column) -> Column:
+        following = F.when(~no_key, F.get(F.col(_OPENED), i + 1))
+        first = no_key | (F.col("_known").isNull() & (i == 0))
+        return F.struct(
+            *[e.getField(c).alias(c) for c in (_CYCLE, *spec.payload) if c != spec.key],
+            following.getField(spec.sequence).alias("_next_open"),
+            following.getField(_CYCLE).alias("_next_open_load"),
+            F.when(first, "new").otherwise("changed").alias("_kind"),
+        )
+
+    return flagged.select(spec.key, F.inline(F.transform(_OPENED, with_next)))
+
+
 def replay(
     log: DataFrame,
     history: DataFrame,
@@ -208,28 +221,16 @@ def replay(
             break
         marks = nxt
 
-    flagged = _opened_flags(_staged(events, marks, spec), spec)
-    flagged = cut_lineage(flagged)
+    flagged = _flagged(events, marks, spec)
     key = spec.key
-
-    opened = flagged.where("_opens")
-    w_open = Window.partitionBy(key).orderBy(_CYCLE)
-    opened = opened.withColumn(
-        "_next_open", F.when(F.col(key).isNotNull(), F.lead(spec.sequence).over(w_open))
-    ).withColumn(
-        "_next_open_load", F.when(F.col(key).isNotNull(), F.lead(_CYCLE).over(w_open))
-    ).withColumn(
-        "_kind",
-        F.when(F.col(key).isNull() | (F.col("_known").isNull() & (F.col("_j") == 1)), "new").otherwise("changed"),
-    )
-    per_cycle_counts = {
-        r[_CYCLE]: (r["new"], r["changed"])
-        for r in opened.groupBy(_CYCLE)
-        .agg(F.count_if(F.col("_kind") == "new").alias("new"), F.count_if(F.col("_kind") == "changed").alias("changed"))
-        .collect()
-    }
+    opened = _opened_rows(flagged, spec)
+    is_new = F.col("_kind") == "new"
+    counted = opened.groupBy(_CYCLE).agg(
+        F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("changed"), F.count_if(is_new & F.col(key).isNotNull()).alias("keys")
+    ).collect()
+    per_cycle_counts = {r[_CYCLE]: (r["new"], r["changed"]) for r in counted}
     # A load never leaves a key without a current version, so only first versions add one.
-    new_keys = {r[0]: r[1] for r in opened.where((F.col("_kind") == "new") & F.col(key).isNotNull()).groupBy(_CYCLE).count().collect()}
+    new_keys = {r[_CYCLE]: r["keys"] for r in counted}
 
     versions = opened.select(
         *spec.payload,
@@ -249,9 +250,12 @@ def replay(
 
     # Starting current versions close at the key's first staged row if they differ from it,
     # else at the first version the key opens after that row.
-    firsts = flagged.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.min_by(F.struct(*spec.tracked, F.col(spec.sequence).alias("_t"), F.col(_CYCLE).alias("_c")), F.col(_CYCLE)).alias("_first"),
-        F.min(F.when(F.col("_opens") & (F.col("_j") >= 2), F.struct(F.col(_CYCLE).alias("_c"), F.col(spec.sequence).alias("_t")))).alias("_later_open"),
+    first, later = F.get(F.col(_STAGED), F.lit(0)), F.get(F.filter(_STAGED, lambda e, i: (i > 0) & e.getField("_opens")), F.lit(0))
+    moment = {"_t": spec.sequence, "_c": _CYCLE}
+    firsts = flagged.where(F.col("_cur_lo").isNotNull() & (F.size(_STAGED) > 0)).select(
+        key,
+        F.struct(*[first.getField(c).alias(c) for c in spec.tracked], *[first.getField(c).alias(n) for n, c in moment.items()]).alias("_first"),
+        F.struct(*[later.getField(c).alias(n) for n, c in moment.items()]).alias("_later_open"),
     )
     is_current = F.col(spec.current) == F.lit(True)
     passthrough = history.where(~is_current | F.col(spec.current).isNull())
@@ -311,15 +315,16 @@ def _report(spark, events: DataFrame, marks, batches, per_cycle_counts, start_ro
     after the mark (rows that change nothing do not move the mark), so staged rows are
     counted per load from each event's span of loads."""
     k = len(batches)
-    key = spec.key
-    w = Window.partitionBy(key).orderBy(_CYCLE)
     starts = _ntz_array(marks[:k])
-    # Number of loads whose starting mark is before the row; marks never fall, so these
-    # are exactly loads 1 .. m.
-    m = F.size(F.filter(starts, lambda x: x < F.col(spec.sequence)))
-    spans = events.withColumn("_until", F.least(F.coalesce(F.lead(_CYCLE).over(w) - 1, F.lit(k)), m)).where(
-        F.col("_until") >= F.col(_CYCLE)
-    )
+
+    def span(e: Column, i: Column) -> Column:
+        # Number of loads whose starting mark is before the row; marks never fall, so these
+        # are exactly loads 1 .. m.
+        m = F.size(F.filter(starts, lambda x: x < e.getField(spec.sequence)))
+        replaced = F.get(F.col(_EVENTS), i + 1).getField(_CYCLE)
+        return F.struct(e.getField(_CYCLE).alias(_CYCLE), F.least(F.coalesce(replaced - 1, F.lit(k)), m).alias("_until"))
+
+    spans = events.select(F.inline(F.transform(_EVENTS, span))).where(F.col("_until") >= F.col(_CYCLE))
     deltas = (
         spans.select(F.col(_CYCLE).alias("c"), F.lit(1).alias("d"))
         .unionByName(spans.select((F.col("_until") + 1).alias("c"), F.lit(-1).alias("d")))

@@ -185,3 +185,12 @@ def test_golden_scenario(spark):
     store = SnapshotStore(spark, scratch_location(spark, "test-golden"))
     loads.run_backfill(log, store)
     assert_same(store.read(), result.history)
+
+
+def test_rows_of_a_key_stay_together_through_all_loads(spark):
+    """Once each key's rows are together, working out its versions moves none of them again, nor do
+    log rows move to find their load."""
+    t = TableFolder(spark, str(data_dir() / "sf0.001"))
+    result = replay(t.log(), t.history())
+    for rows in (result.opened, result.late_rows):
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
