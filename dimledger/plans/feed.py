@@ -38,7 +38,7 @@ def changes(store: SnapshotStore, commits: list[Commit]) -> DataFrame:
         loads = store.spark.createDataFrame(list(batches.items()), T.StructType([T.StructField("_load", T.IntegerType()), T.StructField(spec.batch, spec.batch_type)]))
         rows = store.read_loaded(list(paths))
         steps = F.array(F.struct(F.col(OPENED_IN).alias("load"), F.lit("open").alias("action")), F.struct(F.col(CLOSED_IN).alias("load"), F.lit("close").alias("action")))
-        rows = rows.select(*spec.history_columns, F.explode(steps).alias("_step")).withColumn("_load", F.col("_step.load")).join(loads, "_load")
+        rows = rows.select(*spec.history_columns, F.explode(steps).alias("_step")).withColumn("_load", F.col("_step.load")).join(F.broadcast(loads), "_load")
         opened = F.col("_step.action") == "open"
         at_load = {spec.valid_to: F.when(~opened, F.col(spec.valid_to)), spec.current: opened}
         out = out.unionByName(rows.select(spec.batch, "_step.action", *[at_load.get(c, F.col(c)).alias(c) for c in spec.history_columns]))

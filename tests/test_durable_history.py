@@ -39,6 +39,12 @@ def test_withdrawn_batch_leaves_no_trace_and_never_returns(spark):
     assert store.latest().counts["current_keys"] == 4
 
 
+def test_feed_leaves_versions_where_they_lie(spark):
+    """The few loads are sent to the versions; the versions don't move to meet them."""
+    _, store = loaded(spark, "feed-plan")
+    assert "Exchange hashpartitioning" not in feed.changes(store, store.commits())._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feed_brings_a_copy_up_to_date_once(spark):
     log, store = log_rows(spark, *ROWS), new_store(spark, "feed")
     loads.start_store(store, replay(log.where("load_batch = 1"), spark.createDataFrame([], HISTORY_SCHEMA)).history)
