@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from dimledger.llm import packed_tokens, piece_lattice
 from dimledger.llm.best_fit_packing import Capacity, pack, pack_documents
+from dimledger.llm.words import WordEncoder
 
 
 def expected(tokenizer, text, end):
@@ -35,6 +36,15 @@ def test_files_hold_every_document_in_order(spark, odd_docs, word_tokenizer, tmp
     assert [r.doc_id or 0 for r in found] == sorted(r.doc_id or 0 for r in found)
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows(word_tokenizer):
+    encoder, library = WordEncoder(word_tokenizer), Tokenizer.from_file(word_tokenizer)
+    assert [e.tolist() for e in encoder.encode(["end end. end, end; end: end! end?"])] == [library.encode("end end. end, end; end: end! end?").ids]
+    assert sorted(encoder.table) == sorted(["end", *".,;:!?"])
+    # Made-up texts with signs in runs, after apostrophes, combining marks, underscores and digits.
+    odd = ["it's. o'.x a.,b ...c", "e\u0301. x\u0301, _. a_! 3.14 \u00bd; \u00b2:", "a.b,c;d:e!f?g \u03a3. \u0130! <|endoftext|>. \u4e2d.\u6587,", "x.\u0338 y?\n\n.\t!", "", ". ,", "\u0958. \u00d7. \u00df. \u0416, \u01f0!"]
+    assert [e.tolist() for e in encoder.encode(odd)] == [library.encode(t, add_special_tokens=False).ids for t in odd]
+
+
 def test_packing_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 60, 400)
     for choose in ("norm", "dot"):
