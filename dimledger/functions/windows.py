@@ -28,13 +28,15 @@ def previous_row(
     prefix: str = "prev_",
     bucket: Column | None = None,
     reverse: bool = False,
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values``: the value in the row before this one
     in the key's ``order`` (ascending; with ``reverse`` the row after it). ``order`` must be
     a total order within a key; the first row gets NULLs.
 
     ``bucket`` (default: the date of the first order column) must never decrease along the
-    order; rows in the same bucket are windowed together.
+    order; rows in the same bucket are windowed together. Each of ``flags`` becomes true in all
+    rows of a key if it is true in any; without a key it becomes NULL.
     """
     bucket = bucket if bucket is not None else F.to_date(F.col(order[0]))
     packed = F.struct(*[F.col(v).alias(v) for v in values])
@@ -48,11 +50,12 @@ def previous_row(
 
     # Per key and bucket: the row that the next bucket's first row follows.
     edge = F.max_by(F.col("_vals"), F.col("_ord")) if not reverse else F.min_by(F.col("_vals"), F.col("_ord"))
-    per_bucket = staged.groupBy(key, "_bkt").agg(edge.alias("_edge"))
+    per_bucket = staged.groupBy(key, "_bkt").agg(edge.alias("_edge"), *[F.max(f).alias(f) for f in flags])
     wb = Window.partitionBy(key).orderBy(F.col("_bkt").desc() if reverse else F.col("_bkt").asc())
-    carry = per_bucket.withColumn("_carry", F.lag("_edge").over(wb)).select(key, "_bkt", "_carry")
+    anywhere = [F.max(f).over(Window.partitionBy(key)).alias(f) for f in flags]
+    carry = per_bucket.select(key, "_bkt", F.lag("_edge").over(wb).alias("_carry"), *anywhere)
 
-    joined = staged.join(carry, [key, "_bkt"], "left")
+    joined = staged.drop(*flags).join(carry, [key, "_bkt"], "left")
     prev = F.when(F.col("_first_in_bucket"), F.col("_carry")).otherwise(F.col("_in_bucket"))
     out = joined.withColumn("_prev", prev)
     for v in values:

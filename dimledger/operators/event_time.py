@@ -8,7 +8,7 @@ Versions that the history already had keep their ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.expressions import ntz
@@ -34,19 +34,30 @@ def history_in_event_time(log: DataFrame, history: DataFrame, spec: DimensionSpe
     untouched = history.where(F.col(seq).isNull()).unionByName(history.where(F.col(seq).isNotNull()).join(by_hand, key, "left_semi").select(*history.columns))
 
     image = F.struct(*[c for c in spec.payload if c not in (key, seq)])
-    in_log = log.select(key, seq, image.alias("image"), F.struct(F.lit(True), F.col(spec.log_id)).alias("rank"), F.lit(None).cast("long").alias("kept_id"))
-    in_history = history.select(key, seq, image.alias("image"), F.struct(F.lit(False), F.col(spec.version_id)).alias("rank"), F.col(spec.version_id).alias("kept_id"))
-    images = in_log.union(in_history).where(F.col(seq).isNotNull()).join(by_hand, key, "left_anti")
-    # One row per key and time: the rows of a busy key meet in as many tasks as it has times.
-    counting = images.groupBy(key, seq).agg(F.max_by("image", "rank").alias("image"), F.max("kept_id").alias("kept_id"))
-    counting = counting.select(key, seq, "image.*", "kept_id").withColumn("_there", F.lit(True))
-
-    compared = previous_row(counting, key, [seq], [*spec.tracked, "_there"])
+
+    def images(rows: DataFrame, in_log: bool, number: str, current: Column) -> DataFrame:
+        rank = F.struct(F.lit(in_log).alias("in_log"), F.col(number).alias("number"), current.alias("current"))
+        return rows.select(key, seq, image.alias("image"), rank.alias("rank"))
+
+    is_current = F.coalesce(F.col(spec.current) == F.lit(True), F.lit(False))
+    both = images(log.where(F.col(seq).isNotNull()), True, spec.log_id, F.lit(False)).union(images(history, False, spec.version_id, is_current))
+    # The rows of a key and day meet once, and all steps up to the versions find them there. Versions
+    # without a time only tell whether their key is open; they have a day before all others.
+    both = both.withColumn("_day", F.coalesce(F.to_date(seq), F.lit("0001-01-01").cast("date"))).repartition(key, "_day")
+    in_history = ~F.col("rank.in_log")
+    counting = both.groupBy(key, "_day", seq).agg(
+        F.max_by("image", "rank").alias("image"), F.max(F.when(in_history, F.col("rank.number"))).alias("kept_id"),
+        F.max(in_history).alias("_known"), F.max("rank.current").alias("_open"),
+    )
+    counting = counting.select(key, "_day", seq, "image.*", "kept_id", "_known", "_open", F.when(F.col(seq).isNotNull(), True).alias("_there"))
+
+    compared = previous_row(counting, key, [seq], [*spec.tracked, "_there"], bucket=F.col("_day"), flags=["_known", "_open"])
+    compared = compared.where(F.col(seq).isNotNull() & (F.col(key).isNull() | ~F.col("_known") | F.col("_open")))
     changed = F.col(key).isNull() | F.col("prev__there").isNull()
     for c in spec.tracked:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    opened = compared.where(changed).select(*spec.payload, "kept_id")
-    ends = previous_row(opened, key, [seq], [seq], prefix="next_", reverse=True)
+    opened = compared.where(changed).select(*spec.payload, "_day", "kept_id")
+    ends = previous_row(opened, key, [seq], [seq], prefix="next_", bucket=F.col("_day"), reverse=True)
     end = F.when(F.col(key).isNotNull(), F.col(f"next_{seq}")).otherwise(ntz(None))
     versions = cut_lineage(ends.select(*spec.payload, "kept_id", F.col(seq).alias(spec.valid_from), end.alias(spec.valid_to), end.isNull().alias(spec.current)))
     kept = versions.where("kept_id is not null").withColumn(spec.version_id, F.col("kept_id"))

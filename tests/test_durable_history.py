@@ -1,8 +1,12 @@
 """Withdrawn batches, feeds, erasure, late rows and stopped jobs on published histories."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from scenario import ROWS, log_rows, new_store, rows_of, versions
+from dimledger.operators import event_time
 from dimledger.operators.replay import replay
 from dimledger.plans import feed, ingest, loads
 from dimledger.session import scratch_location
@@ -45,6 +49,30 @@ def test_feed_leaves_versions_where_they_lie(spark):
     assert "Exchange hashpartitioning" not in feed.changes(store, store.commits())._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_of_a_day_meet_once_on_the_time_line(spark, monkeypatch):
+    """They move to their user and day, and not once more to their time."""
+    plans = []
+
+    def run(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return df
+
+    monkeypatch.setattr(event_time, "cut_lineage", run)
+    event_time.history_in_event_time(log_rows(spark, *ROWS), spark.createDataFrame([], HISTORY_SCHEMA))
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\d+, ts_db#\d+", plans[0])
+
+
+def test_logs_and_histories_are_stored_small(spark):
+    log = DailyLog(spark, scratch_location(spark, "small-log"))
+    log.append(log_rows(spark, *ROWS))
+    _, store = loaded(spark, "small")
+    for table in (log.read(), store.read(), store.late_rows()):
+        files = [pq.ParquetFile(f.removeprefix("file://")) for f in table.inputFiles()]
+        groups = [f.metadata.row_group(n) for f in files for n in range(f.metadata.num_row_groups)]
+        assert {g.column(0).compression for g in groups} == {"ZSTD"}
+
+
 def test_feed_brings_a_copy_up_to_date_once(spark):
     log, store = log_rows(spark, *ROWS), new_store(spark, "feed")
     loads.start_store(store, replay(log.where("load_batch = 1"), spark.createDataFrame([], HISTORY_SCHEMA)).history)
