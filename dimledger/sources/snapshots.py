@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from dimledger.functions.expressions import ntz
 from dimledger.sources import fs
 from dimledger.sources.tables import read_table
-from dimledger.spec import HISTORY_SCHEMA, USERS, DimensionSpec
+from dimledger.spec import COMPRESSION, HISTORY_SCHEMA, USERS, DimensionSpec
 
 _COMMITS = "_commits"
 OPENED_IN = "_opened_load"
@@ -190,7 +190,7 @@ class SnapshotStore:
         """Write rows once, current ones apart from the others; returns both folders, if any."""
         path = f"{self.location}/data/{tag}-{uuid.uuid4().hex}"
         state = F.when(F.col(self.spec.current) == F.lit(True), "current").otherwise("closed")
-        df.select(*self.spec.history_columns, *extra, state.alias("rows")).write.partitionBy("rows").parquet(path)
+        df.select(*self.spec.history_columns, *extra, state.alias("rows")).write.option("compression", COMPRESSION).partitionBy("rows").parquet(path)
         there = fs.list_names(self.spark, path)
         closed, current = ([{"path": f"{path}/rows={k}", "as_of": None}] if f"rows={k}" in there else [] for k in ("closed", "current"))
         return closed, current
@@ -318,7 +318,7 @@ class SnapshotStore:
                 continue
             named = self.spark.read.schema(schema).parquet(*[f"{self.location}/{t}" for t in touched]).withColumn("part", F.sha1(folder))
             there = f"{aside}/{'late' if schema is not _LOADED_SCHEMA else 'rows'}"
-            named.join(keys, spec.key, "left_anti").write.partitionBy("part").parquet(there)
+            named.join(keys, spec.key, "left_anti").write.option("compression", COMPRESSION).partitionBy("part").parquet(there)
             written = fs.list_names(self.spark, there)
             for t in touched:
                 name = f"part={hashlib.sha1(t.encode()).hexdigest()}"

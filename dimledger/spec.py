@@ -54,6 +54,9 @@ class DimensionSpec:
 
 USERS = DimensionSpec()
 
+#: Logs and histories are mostly keys, names and times, which zstd stores in far less room than Parquet's default.
+COMPRESSION = "zstd"
+
 # Change log of user records: full row images, revisions are further rows with the same key.
 LOG_SCHEMA = T.StructType(
     [
