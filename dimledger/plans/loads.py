@@ -26,7 +26,7 @@ from dimledger.session import cut_lineage
 from dimledger.sources import fs
 from dimledger.sources.daily_log import DailyLog
 from dimledger.sources.snapshots import Commit, SnapshotStore, late_schema
-from dimledger.spec import DimensionSpec
+from dimledger.spec import COMPRESSION, DimensionSpec
 
 
 @dataclass
@@ -84,7 +84,7 @@ def _write_late(store: SnapshotStore, result: ReplayResult, head: Commit, pendin
             arrived = arrived | F.coalesce(F.col(spec.batch) >= F.lit(pending[0]), F.lit(False))
         late = late.where(arrived)
     path = f"{store.location}/data/late-{uuid.uuid4().hex}"
-    late.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in late_schema(spec)]).write.parquet(path)
+    late.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in late_schema(spec)]).write.option("compression", COMPRESSION).parquet(path)
     if store.spark.read.schema(T.StructType([T.StructField(spec.log_id, T.LongType())])).parquet(path).isEmpty():
         fs.delete_own(store.spark, path)
         return None

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from dimledger.functions.expressions import ntz
 from dimledger.sources import fs
-from dimledger.spec import LOG_SCHEMA, USERS, DimensionSpec
+from dimledger.spec import COMPRESSION, LOG_SCHEMA, USERS, DimensionSpec
 
 DAY = "log_date"
 _PART = "part="
@@ -107,7 +107,7 @@ class DailyLog:
         if arrange:
             rows = rows.repartitionByRange("_by", DAY, self.spec.log_id)
         aside = f"{self.root}/.pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy("_by", DAY).parquet(aside)
+        rows.write.option("compression", COMPRESSION).partitionBy("_by", DAY).parquet(aside)
         values = sorted(int(n[len("_by=") :]) for n in fs.list_names(self.spark, aside) if n.startswith("_by="))
         start = number if number is not None else max(held, default=-1) + 1
         added = []
@@ -129,7 +129,7 @@ class DailyLog:
         if not touched:
             return self.read(parts=[]).select(spec.log_id, spec.key)
         aside, rows = f"{self.root}/{_REPLACED}/{uuid.uuid4().hex}", self._rows(touched)
-        rows.join(keys, spec.key, "left_anti").write.partitionBy("part", DAY).parquet(aside)
+        rows.join(keys, spec.key, "left_anti").write.option("compression", COMPRESSION).partitionBy("part", DAY).parquet(aside)
         written = {int(n[len(_PART) :]): f"{aside}/{n}" for n in fs.list_names(self.spark, aside) if n.startswith(_PART)}
         new = {n: written.get(n, "") for n in touched}
         turn = len([n for n in fs.list_names(self.spark, f"{self.root}/{_REPLACED}") if n.endswith(".json")])
