@@ -45,6 +45,15 @@ def test_a_word_is_encoded_once_whatever_sign_follows(word_tokenizer):
     assert [e.tolist() for e in encoder.encode(odd)] == [library.encode(t, add_special_tokens=False).ids for t in odd]
 
 
+def test_capitals_and_signs_need_no_encoding_of_their_own(word_tokenizer):
+    encoder, library = WordEncoder(word_tokenizer), Tokenizer.from_file(word_tokenizer)
+    assert [e.tolist() for e in encoder.encode(["End END end### END-"])] == [library.encode("End END end### END-").ids]
+    assert sorted(encoder.table) == ["###", "-", "end"]
+    # Made-up texts with accents that only small letters take up, and with added tokens in capitals.
+    odd = ["H\u0331 J\u030c T\u0308 W\u030a Y\u030a I\u0307\u0301 A\u030a\u0301 O\u031b\u0323", "<|ENDOFTEXT|> A<|endoftext|>B. x<|StartOfText|>", "A'S B'll_C-'D (E)/F=\u0338 G~^`H"]
+    assert [e.tolist() for e in encoder.encode(odd)] == [library.encode(t, add_special_tokens=False).ids for t in odd]
+
+
 def test_packing_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 60, 400)
     for choose in ("norm", "dot"):
