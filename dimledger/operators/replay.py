@@ -116,11 +116,12 @@ def _events(log: DataFrame, history: DataFrame, batches: list, spec: DimensionSp
     per_key = events.groupBy(key).agg(F.sort_array(F.collect_list(image)).alias(_EVENTS))
 
     tracked = F.when(F.col(spec.current) == F.lit(True), F.struct(*spec.tracked))
-    # Only keys with rows to load matter, however long the history is.
+    # Only keys with rows to load matter, however long the history is. Of a closed version only its key moves.
     summary = (
-        history.join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+        history.select(key, tracked.alias("_now"))
+        .join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
         .groupBy(key)
-        .agg(F.lit(True).alias("_known"), F.min(tracked).alias("_cur_lo"), F.max(tracked).alias("_cur_hi"))
+        .agg(F.lit(True).alias("_known"), F.min("_now").alias("_cur_lo"), F.max("_now").alias("_cur_hi"))
     )
     return per_key.join(summary, key, "left")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from folders import data_dir
 from dimledger.operators import merge, staging
-from dimledger.operators.replay import replay
+from dimledger.operators.replay import _events, replay
 from dimledger.plans import loads
 from dimledger.session import scratch_location
 from dimledger.sources.snapshots import SnapshotStore
@@ -194,3 +194,11 @@ def test_rows_of_a_key_stay_together_through_all_loads(spark):
     result = replay(t.log(), t.history())
     for rows in (result.opened, result.late_rows):
         assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_names_of_closed_versions_stay_where_they_are(spark):
+    """What a load needs of a version is picked before versions move to meet the log's keys."""
+    t = TableFolder(spark, str(data_dir() / "sf0.001"))
+    plan = _events(t.log(), t.history(), [1, 2], USERS)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    side = next(plan[i + 1] for i, line in enumerate(plan) if "Join LeftSemi" in line)
+    assert "CASE WHEN is_actual" in side
